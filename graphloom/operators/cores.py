@@ -204,9 +204,9 @@ def grow_cliques(
     pairs = pairs.select("a", "b")
     cn = ws.materialize(common_neighbors(arcs, pairs, deg), "common-neighbors")
     sizes = cn.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    large = ws.materialize(sizes.where(F.col("n") > max_array).select("a", "b"), "large-pairs")
-    n_large = large.count()
+    n_large = sizes.where(F.col("n") > max_array).count()
     if n_large:
+        large = ws.materialize(sizes.where(F.col("n") > max_array).select("a", "b"), "large-pairs")
         cn_small = cn.join(maybe_broadcast(large, n_large, 32), ["a", "b"], "left_anti")
         cn_large = cn.join(maybe_broadcast(large, n_large, 32), ["a", "b"], "left_semi")
         grown = _grow_in_arrays(arcs, cn_small, deg).unionByName(
@@ -257,16 +257,18 @@ def rough_cores(
             .join(claims.withColumnRenamed("id", "b"), "b", "left")
             .where(F.col("claimed_at").isNull() | (F.col("claimed_at") >= F.col("pa")))
         )
-        proposals = ws.materialize(
+        if proposals is not None:
+            proposals.unpersist()
+        # Small per-round table: cached, while the loop-carried claims are
+        # written out each round to keep the plan shallow.
+        proposals = (
             open_options.groupBy("a", "pa").agg(F.min(F.struct("pb", "b")).alias("best")).select(
                 "a", "pa", F.col("best.b").alias("b")
-            ),
-            "proposals",
-        )
+            )
+        ).persist()
         new_pairs = proposals.select("a", "b")
         if cliques is not None:
             new_pairs = new_pairs.join(cliques.select("a", "b"), ["a", "b"], "left_anti")
-        new_pairs = ws.materialize(new_pairs, "new-pairs")
         if not new_pairs.isEmpty():
             grown = grow_cliques(arcs, new_pairs, deg, max_array, ws).select("a", "b", "members")
             merged = grown if cliques is None else cliques.unionByName(grown)

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from graphloom.runtime import Workspace
 
@@ -22,14 +22,6 @@ _PID = "__rank_partition"
 _LOCAL = "__rank_local"
 
 
-def _number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    start = 0
-    for pdf in batches:
-        pdf[_LOCAL] = np.arange(start, start + len(pdf), dtype=np.int64)
-        start += len(pdf)
-        yield pdf
-
-
 def consecutive_rank(
     df: DataFrame, order: list[Column], name: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -45,8 +37,18 @@ def consecutive_rank(
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
     )
-    schema = parted.schema.add(_LOCAL, LongType(), nullable=False)
-    numbered = ws.materialize(parted.mapInPandas(_number_rows, schema), "ranked")
+    schema = StructType([*parted.schema.fields, StructField(_LOCAL, LongType(), nullable=False)])
+    local = _LOCAL
+
+    # Defined inline so that it ships to the Python workers by value.
+    def number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start = 0
+        for pdf in batches:
+            pdf[local] = np.arange(start, start + len(pdf), dtype=np.int64)
+            start += len(pdf)
+            yield pdf
+
+    numbered = ws.materialize(parted.mapInPandas(number_rows, schema), "ranked")
     counts = numbered.groupBy(_PID).count().collect()
     offsets: dict[int, int] = {}
     running = 0
