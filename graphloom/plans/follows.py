@@ -158,3 +158,97 @@ def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "follow-communities")
     arcs = ws.materialize(symmetrize_edges(spark, data_dir), "arcs")
     return detect_communities(arcs, workspace=ws).memberships
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the follow-graph jobs return; the tests compare the jobs with it.
+FOLLOW_EDGES_CTE = """
+WITH edges AS (
+    SELECT follower_id AS src, followee_id AS dst FROM follow_edges
+    WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL
+), accounts AS (
+    SELECT src AS id FROM edges UNION SELECT dst FROM edges
+), in_counts AS (
+    SELECT a.id, count(e.dst)::DOUBLE AS x FROM accounts a LEFT JOIN edges e ON e.dst = a.id GROUP BY a.id
+), screened AS (
+    SELECT account_id, count(*) AS n_rows,
+           any_value(authority) AS authority, any_value(hub) AS hub,
+           any_value(last_authority) AS last_authority, any_value(last_hub) AS last_hub
+    FROM (SELECT DISTINCT account_id, authority, hub, last_authority, last_hub FROM prior_scores)
+    GROUP BY account_id
+), reasons AS (
+    SELECT *, CASE
+        WHEN n_rows >= 2 THEN 'conflicting_rows'
+        WHEN authority IS NULL OR hub IS NULL THEN 'null_score'
+        WHEN isnan(authority) OR isnan(hub) OR isinf(authority) OR isinf(hub) THEN 'not_finite'
+        WHEN authority < 0 OR hub < 0 THEN 'negative'
+    END AS reason FROM screened
+), valid AS (
+    SELECT account_id AS id, authority, hub, last_authority, last_hub FROM reasons WHERE reason IS NULL
+)
+"""
+
+SYMMETRIZE_EDGES_SQL = FOLLOW_EDGES_CTE + """
+SELECT src, dst, 1 AS weight FROM edges UNION SELECT dst, src, 1 FROM edges
+"""
+
+VALIDATE_FOLLOW_EDGES_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE follower_id IS NULL OR followee_id IS NULL)::BIGINT AS n_null_id,
+       count(*) FILTER (WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL)::BIGINT AS n_usable,
+       count(*) FILTER (WHERE follower_id = followee_id)::BIGINT AS n_self,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM follow_edges)))::BIGINT AS n_repeated,
+       (count(*) FILTER (WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL)
+        - (SELECT count(*) FROM (SELECT DISTINCT follower_id, followee_id FROM follow_edges
+                                 WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL)))::BIGINT
+           AS n_repeated_pairs
+FROM follow_edges
+"""
+
+FOLLOW_DEGREES_SQL = FOLLOW_EDGES_CTE + """
+SELECT a.id,
+       (SELECT count(*) FROM edges e WHERE e.src = a.id)::BIGINT AS out_edges,
+       (SELECT count(*) FROM edges e WHERE e.dst = a.id)::BIGINT AS in_edges,
+       (SELECT count(DISTINCT e.dst) FROM edges e WHERE e.src = a.id)::BIGINT AS out_distinct,
+       (SELECT count(DISTINCT e.src) FROM edges e WHERE e.dst = a.id)::BIGINT AS in_distinct
+FROM accounts a
+"""
+
+INIT_SCORES_SQL = FOLLOW_EDGES_CTE + """
+SELECT id, 1.0::DOUBLE AS authority, 1.0::DOUBLE AS hub, 1.0::DOUBLE AS last_authority, 1.0::DOUBLE AS last_hub
+FROM accounts
+"""
+
+VALIDATE_PRIOR_SCORES_SQL = FOLLOW_EDGES_CTE + "SELECT account_id, reason FROM reasons WHERE reason IS NOT NULL"
+
+SCORE_DELTAS_SQL = FOLLOW_EDGES_CTE + """
+SELECT max(abs(authority - last_authority)) AS authority_delta, max(abs(hub - last_hub)) AS hub_delta FROM valid
+"""
+
+NORMALIZE_MAX_SQL = FOLLOW_EDGES_CTE + """
+SELECT id, coalesce(x / nullif((SELECT max(x) FROM in_counts), 0), 0) AS authority FROM in_counts
+"""
+
+NORMALIZE_L2_SQL = FOLLOW_EDGES_CTE + """
+SELECT id, coalesce(x / nullif((SELECT sqrt(sum(x * x)) FROM in_counts), 0), 0) AS authority FROM in_counts
+"""
+
+NORMALIZE_SUM_SQRT_SQL = FOLLOW_EDGES_CTE + """
+SELECT id, coalesce(x / nullif((SELECT sum(sqrt(x)) FROM in_counts), 0), 0) AS authority FROM in_counts
+"""
+
+AUTHORITY_STEP_SQL = FOLLOW_EDGES_CTE + """
+, raw AS (SELECT e.dst AS id, sum(v.hub) AS raw FROM edges e JOIN valid v ON v.id = e.src GROUP BY e.dst)
+SELECT v.id, coalesce(r.raw / nullif((SELECT max(raw) FROM raw), 0), 0) AS authority,
+       v.hub, v.last_authority, v.last_hub
+FROM valid v LEFT JOIN raw r USING (id)
+"""
+
+HUB_STEP_SQL = FOLLOW_EDGES_CTE + """
+, raw AS (SELECT e.src AS id, sum(v.authority) AS raw FROM edges e JOIN valid v ON v.id = e.dst GROUP BY e.src)
+SELECT v.id, v.authority, coalesce(r.raw / nullif((SELECT max(raw) FROM raw), 0), 0) AS hub,
+       v.last_authority, v.last_hub
+FROM valid v LEFT JOIN raw r USING (id)
+"""
+
+WRITE_EDGE_LIST_SQL = FOLLOW_EDGES_CTE + "SELECT src::VARCHAR || chr(9) || dst::VARCHAR AS value FROM edges"

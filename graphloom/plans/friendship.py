@@ -259,3 +259,114 @@ def resume_communities(spark: SparkSession, data_dir: str, run_id: int | None =
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = read_table(spark, data_dir, "label_snapshots")
     return validate_label_snapshots(snaps, graph_ops.vertices(friend_graph(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the friendship-graph jobs return; the tests compare the jobs with it.
+FRIENDSHIP_ARCS_CTE = r"""
+WITH split_lines AS (
+    SELECT file_name, line_no, line, string_split(line, chr(9)) AS f FROM friend_edge_lines
+), checked_lines AS (
+    SELECT *, CASE
+        WHEN line IS NULL OR regexp_full_match(line, '\s*') THEN 'blank'
+        WHEN len(f) < 2 THEN 'too_few_fields'
+        WHEN NOT (regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')) THEN 'not_integer'
+        WHEN TRY_CAST(f[1] AS BIGINT) IS NULL OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'out_of_range'
+    END AS reason
+    FROM split_lines
+), loadable_files AS (
+    SELECT file_name FROM checked_lines GROUP BY file_name HAVING count(reason) = 0
+), good_edges AS (
+    SELECT TRY_CAST(f[1] AS BIGINT) AS a, TRY_CAST(f[2] AS BIGINT) AS b
+    FROM checked_lines WHERE file_name IN (SELECT file_name FROM loadable_files)
+), arcs AS (
+    SELECT a AS src, b AS dst FROM good_edges UNION SELECT b AS src, a AS dst FROM good_edges
+), degrees AS (
+    SELECT src AS id, count(*) AS degree FROM arcs GROUP BY src
+), oriented AS (
+    SELECT x.src AS u, x.dst AS v FROM arcs x
+    JOIN degrees ds ON ds.id = x.src JOIN degrees dd ON dd.id = x.dst
+    WHERE x.src <> x.dst AND (ds.degree < dd.degree OR (ds.degree = dd.degree AND x.src < x.dst))
+), triangles AS (
+    SELECT e1.u, e1.v, e2.v AS w FROM oriented e1
+    JOIN oriented e2 ON e2.u = e1.v
+    JOIN oriented e3 ON e3.u = e1.u AND e3.v = e2.v
+), candidates AS (
+    SELECT id, degree FROM degrees WHERE degree >= 3
+), partners AS (
+    SELECT a.id AS id, arg_min(b.id, (-b.degree, b.id)) AS partner, arg_min(b.degree, (-b.degree, b.id)) AS partner_degree
+    FROM arcs x JOIN candidates a ON a.id = x.src JOIN candidates b ON b.id = x.dst
+    WHERE x.src <> x.dst GROUP BY a.id
+)
+"""
+
+LOAD_CLEAN_EDGE_FILES_SQL = FRIENDSHIP_ARCS_CTE + "SELECT src, dst, 1 AS weight FROM arcs"
+
+VALIDATE_EDGE_FILES_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT file_name, count(*) AS n_lines, count(reason) AS n_bad,
+       min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line_no,
+       arg_min(line, line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line,
+       count(reason) = 0 AS loadable
+FROM checked_lines GROUP BY file_name
+"""
+
+QUARANTINE_EDGE_LINES_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT file_name, line_no, line, reason FROM checked_lines WHERE reason IS NOT NULL
+"""
+
+GRAPH_VERTICES_SQL = FRIENDSHIP_ARCS_CTE + "SELECT DISTINCT src AS id, src AS label FROM arcs"
+
+GRAPH_COUNTS_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT count(*)::BIGINT AS n_arcs, count(DISTINCT src)::BIGINT AS n_vertices FROM arcs
+"""
+
+ADJACENCY_LISTS_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT src AS id, list_sort(list(dst)) AS neighbors FROM arcs GROUP BY src
+"""
+
+VERTEX_DEGREES_SQL = FRIENDSHIP_ARCS_CTE + "SELECT id, degree FROM degrees"
+
+DEGREE_DISTRIBUTION_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT degree, count(*) AS n_vertices FROM degrees GROUP BY degree
+"""
+
+TRIANGLE_COUNTS_SQL = FRIENDSHIP_ARCS_CTE + """
+, per_vertex AS (
+    SELECT id, count(*) AS n FROM (SELECT u AS id FROM triangles UNION ALL SELECT v FROM triangles
+                                   UNION ALL SELECT w FROM triangles) GROUP BY id
+)
+SELECT d.id, coalesce(p.n, 0)::BIGINT AS triangles FROM degrees d LEFT JOIN per_vertex p ON p.id = d.id
+"""
+
+GRAPH_PROFILE_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT (SELECT count(*) FROM degrees)::BIGINT AS n_vertices,
+       (SELECT count(*) FROM arcs)::BIGINT AS n_arcs,
+       (SELECT count(*) FROM arcs WHERE src = dst)::BIGINT AS n_self_loops,
+       coalesce((SELECT max(degree) FROM degrees), 0)::BIGINT AS max_degree,
+       (SELECT count(*) FROM arcs)::DOUBLE / nullif((SELECT count(*) FROM degrees), 0) AS mean_degree,
+       (SELECT count(*) FROM triangles)::BIGINT AS n_triangles
+"""
+
+SEED_CANDIDATES_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT id, degree, row_number() OVER (ORDER BY degree DESC, id) AS search_rank FROM candidates
+"""
+
+STRONGEST_NEIGHBOR_SQL = FRIENDSHIP_ARCS_CTE + "SELECT id, partner, partner_degree FROM partners"
+
+COMMON_NEIGHBORS_SQL = FRIENDSHIP_ARCS_CTE + """
+SELECT p.id AS a, p.partner AS b, x.dst AS neighbor
+FROM partners p JOIN arcs x ON x.src = p.id
+JOIN arcs y ON y.src = p.partner AND y.dst = x.dst
+WHERE x.dst <> p.id AND x.dst <> p.partner
+"""
+
+SEED_FROM_GROUPS_SQL = FRIENDSHIP_ARCS_CTE + """
+, members AS (
+    SELECT DISTINCT g.group_id, m.id
+    FROM seed_groups g, unnest(g.members) AS m(id)
+    WHERE m.id IS NOT NULL AND m.id IN (SELECT id FROM degrees)
+), counts AS (SELECT id, count(*) AS n FROM members GROUP BY id)
+SELECT m.id, m.group_id AS label, 1.0 / c.n AS weight FROM members m JOIN counts c USING (id)
+UNION ALL
+SELECT id, id AS label, 1.0 AS weight FROM degrees WHERE id NOT IN (SELECT id FROM counts)
+"""

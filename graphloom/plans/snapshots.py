@@ -98,3 +98,87 @@ def community_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_label_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return com.vertex_label_maps(_latest(spark, data_dir), "run_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the snapshot jobs return; the tests compare the jobs with it.
+SNAPSHOT_ROWS_CTE = """
+WITH rows AS (
+    SELECT DISTINCT ON (run_id, round, vertex_id, label) run_id, round, vertex_id AS id, label, weight
+    FROM label_snapshots
+), latest AS (
+    SELECT r.run_id, r.id, r.label, r.weight FROM rows r
+    JOIN (SELECT run_id, max(round) AS round FROM label_snapshots GROUP BY run_id) t USING (run_id, round)
+), ranked_rounds AS (
+    SELECT run_id, round, row_number() OVER (PARTITION BY run_id ORDER BY round DESC) AS rank
+    FROM (SELECT DISTINCT run_id, round FROM label_snapshots)
+), sizes AS (
+    SELECT run_id, round, label, count(*) AS size FROM rows GROUP BY ALL
+), newer AS (
+    SELECT s.run_id, s.label, s.size FROM sizes s JOIN ranked_rounds r USING (run_id, round) WHERE r.rank = 1
+), older AS (
+    SELECT s.run_id, s.label, s.size FROM sizes s JOIN ranked_rounds r USING (run_id, round) WHERE r.rank = 2
+), dominant AS (
+    SELECT run_id, id, arg_min(label, (-round(weight, 9), label)) AS label,
+           arg_min(weight, (-round(weight, 9), label)) AS weight
+    FROM latest GROUP BY run_id, id
+), community_sizes AS (
+    SELECT run_id, label, count(*) AS size FROM dominant GROUP BY run_id, label
+)
+"""
+
+LABEL_SIZES_SQL = SNAPSHOT_ROWS_CTE + "SELECT run_id, round, label, size FROM sizes"
+
+MIN_LABEL_SIZES_SQL = SNAPSHOT_ROWS_CTE + """
+SELECT o.run_id, o.label, least(o.size, n.size) AS size FROM older o JOIN newer n USING (run_id, label)
+"""
+
+COMPARE_LABEL_SIZES_SQL = SNAPSHOT_ROWS_CTE + """
+, diffs AS (
+    SELECT coalesce(o.run_id, n.run_id) AS run_id, coalesce(o.size, 0) <> coalesce(n.size, 0) AS differs
+    FROM older o FULL JOIN newer n USING (run_id, label)
+)
+SELECT r.run_id, count(*) FILTER (WHERE d.differs)::BIGINT AS n_mismatches,
+       count(*) FILTER (WHERE d.differs) = 0 AS is_equal
+FROM (SELECT DISTINCT run_id FROM label_snapshots) r LEFT JOIN diffs d USING (run_id) GROUP BY r.run_id
+"""
+
+MERGE_LABELS_SQL = SNAPSHOT_ROWS_CTE + "SELECT id, label, sum(weight) AS weight FROM latest GROUP BY id, label"
+
+BALANCE_LABELS_SQL = SNAPSHOT_ROWS_CTE + """
+, merged AS (SELECT id, label, sum(weight) AS weight FROM latest GROUP BY id, label)
+, kept AS (
+    SELECT m.* FROM merged m JOIN (SELECT id, max(weight) AS w_max FROM merged GROUP BY id) t USING (id)
+    WHERE m.weight / t.w_max >= 0.75 - 1e-9
+)
+SELECT k.id, k.label, k.weight / t.total AS weight
+FROM kept k JOIN (SELECT id, sum(weight) AS total FROM kept GROUP BY id) t USING (id)
+"""
+
+DOMINANT_LABELS_SQL = SNAPSHOT_ROWS_CTE + "SELECT run_id, id, label, weight FROM dominant"
+
+COMMUNITY_SIZES_SQL = SNAPSHOT_ROWS_CTE + "SELECT run_id, label, size FROM community_sizes"
+
+LARGE_COMMUNITIES_SQL = SNAPSHOT_ROWS_CTE + "SELECT run_id, label, size FROM community_sizes WHERE size >= 3"
+
+COMMUNITY_SUMMARY_SQL = SNAPSHOT_ROWS_CTE + """
+SELECT c.run_id, c.n_dominant, c.n_large, l.n_labels FROM (
+    SELECT run_id, count(*)::BIGINT AS n_dominant, count(*) FILTER (WHERE size >= 3)::BIGINT AS n_large
+    FROM community_sizes GROUP BY run_id
+) c JOIN (SELECT run_id, count(DISTINCT label)::BIGINT AS n_labels FROM latest GROUP BY run_id) l USING (run_id)
+"""
+
+COMMUNITY_MEMBERS_SQL = SNAPSHOT_ROWS_CTE + """
+SELECT run_id, label, list_sort(list(id)) AS members, count(*)::BIGINT AS size FROM latest GROUP BY run_id, label
+"""
+
+OVERLAPPING_VERTICES_SQL = SNAPSHOT_ROWS_CTE + """
+SELECT run_id, id, count(*)::BIGINT AS n_labels, list_sort(list(label)) AS labels
+FROM latest GROUP BY run_id, id HAVING count(*) >= 2
+"""
+
+COMMUNITY_OVERLAPS_SQL = SNAPSHOT_ROWS_CTE + """
+SELECT a.run_id, a.label AS label_a, b.label AS label_b, count(*)::BIGINT AS shared
+FROM latest a JOIN latest b ON a.run_id = b.run_id AND a.id = b.id AND a.label < b.label
+GROUP BY ALL
+"""
