@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.graph import one_row
 from graphloom.runtime import Workspace, fits_broadcast, scalar
 
 NORMS = ("max", "sum_sqrt", "l2")
@@ -138,6 +139,46 @@ def score_deltas(scores: DataFrame) -> DataFrame:
     )
 
 
+def _round(
+    edges: DataFrame, scores: DataFrame, norm: str, n_scores: int | None
+) -> tuple[DataFrame, list[DataFrame]]:
+    """One HITS round with both norms found in a single pass.
+
+    Authorities are ``raw_a / norm_a``; the hub sums of the *unscaled* raw
+    authorities are ``norm_a`` times the true hub sums, so the hub norm and
+    scale follow from scalars and one aggregate job yields both norms.
+    Returns the new scores and the cached tables the caller releases."""
+    raw_a = _raw_sums(edges, scores, "src", "dst", "hub", n_scores).persist()
+    # Only receivers with a score row pass their authority on.
+    held = scores.select("id").join(raw_a, "id", "left").select(
+        "id", F.coalesce("raw", F.lit(0.0)).alias("authority")
+    )
+    raw_h = _raw_sums(edges, held, "dst", "src", "authority", n_scores).persist()
+    norms = one_row(
+        raw_a.agg(norm_expr("raw", norm).alias("norm_a")),
+        raw_h.agg(norm_expr("raw", norm).alias("norm_h")),
+    ).first()
+    norm_a, norm_h = norms["norm_a"], norms["norm_h"]
+    if norm_h is not None and norm_a and math.isfinite(norm_a):
+        # The hub norm of raw_h / norm_a, from the norm of raw_h.
+        norm_h = norm_h * math.sqrt(norm_a) if norm == "sum_sqrt" else norm_h
+    hub_scale = None if not norm_a or norm_h is None else norm_h
+    a = raw_a.select("id", scaled("raw", norm_a).alias("_a"))
+    h = raw_h.select("id", scaled("raw", hub_scale).alias("_h"))
+    out = (
+        scores.join(a, "id", "left")
+        .join(h, "id", "left")
+        .select(
+            "id",
+            F.coalesce("_a", F.lit(0.0)).alias("authority"),
+            F.coalesce("_h", F.lit(0.0)).alias("hub"),
+            "last_authority",
+            "last_hub",
+        )
+    )
+    return out, [raw_a, raw_h]
+
+
 @dataclass
 class HitsResult:
     scores: DataFrame
@@ -179,11 +220,10 @@ def hits(
             "id", "authority", "hub",
             F.col("authority").alias("last_authority"), F.col("hub").alias("last_hub"),
         )
-        with_auth, raw_auth = _step(graph, start, "authority", norm, n_scores)
-        with_hub, raw_hub = _step(graph, with_auth, "hub", norm, n_scores)
-        nxt = ws.materialize(with_hub, "scores")
-        raw_auth.unpersist()
-        raw_hub.unpersist()
+        new_scores, cached = _round(graph, start, norm, n_scores)
+        nxt = ws.materialize(new_scores, "scores")
+        for df in cached:
+            df.unpersist()
         ws.drop(current)
         current = nxt
         if tol is not None:
