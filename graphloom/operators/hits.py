@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import one_row
-from graphloom.runtime import Workspace, fits_broadcast, scalar
+from graphloom.runtime import RoundChain, Workspace, fits_broadcast, scalar
 
 NORMS = ("max", "sum_sqrt", "l2")
 SCORE_COLUMNS = ("id", "authority", "hub", "last_authority", "last_hub")
@@ -213,6 +213,7 @@ def hits(
         scores = init_scores(usable)
     current = ws.materialize(scores.select(*SCORE_COLUMNS), "scores")
     n_scores = current.count()
+    chain = RoundChain(ws, "scores", current)
     rounds, converged = 0, False
     for _ in range(max_iter):
         rounds += 1
@@ -221,11 +222,9 @@ def hits(
             F.col("authority").alias("last_authority"), F.col("hub").alias("last_hub"),
         )
         new_scores, cached = _round(graph, start, norm, n_scores)
-        nxt = ws.materialize(new_scores, "scores")
+        current, _ = chain.advance(new_scores)
         for df in cached:
             df.unpersist()
-        ws.drop(current)
-        current = nxt
         if tol is not None:
             d = score_deltas(current).first()
             if d is not None and _within(d["authority_delta"], tol) and _within(d["hub_delta"], tol):

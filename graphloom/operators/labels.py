@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.runtime import maybe_broadcast
+
 DEFAULT_THRESHOLD = 0.75
 DEFAULT_EPSILON = 1e-9
 
@@ -73,13 +75,19 @@ def propagate_labels(
     memberships: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     epsilon: float = DEFAULT_EPSILON,
+    state_rows: int | None = None,
 ) -> DataFrame:
     """One synchronous round: every vertex sums, per label, the weights its
     neighbours held, then balances the sums.  A vertex's own labels count only
-    through a self-loop; vertices receiving nothing get no row."""
-    sent = arcs.select("src", "dst").join(
-        memberships.select(F.col("id").alias("src"), "label", "weight"), "src"
-    )
+    through a self-loop; vertices receiving nothing get no row.
+
+    With ``state_rows`` (the membership row count) known and small enough,
+    the memberships are broadcast so the arcs are not shuffled; otherwise the
+    join shuffles and adaptive execution splits a hub's partition."""
+    state = memberships.select(F.col("id").alias("src"), "label", "weight")
+    if state_rows is not None:
+        state = maybe_broadcast(state, state_rows, 32)
+    sent = arcs.select("src", "dst").join(state, "src")
     received = sent.groupBy(F.col("dst").alias("id"), "label").agg(F.sum("weight").alias("weight"))
     return balance_labels(received, threshold, epsilon)
 

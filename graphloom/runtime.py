@@ -86,6 +86,30 @@ class Workspace:
             _delete(self.spark, self._paths.pop(key))
 
 
+class RoundChain:
+    """The evolving state of an iterative job, written to the workspace every round.
+
+    Each round's plan refers to the previous state several times (a vertex
+    aggregate joined back onto the rows it came from), so a lineage of cached
+    rounds would grow geometrically in plan size.  Writing every round keeps
+    each plan one round deep and lets a lost executor replay a single round.
+    The previous round stays (small tables cached from it may still need to
+    recompute); older rounds are deleted."""
+
+    def __init__(self, ws: Workspace, tag: str, start: DataFrame):
+        self.ws, self.tag = ws, tag
+        self.previous: DataFrame | None = None
+        self.current = start
+
+    def advance(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Make ``df`` the current state; return it and its row count."""
+        out = self.ws.materialize(df, self.tag)
+        n = out.count()
+        self.ws.drop(self.previous)
+        self.previous, self.current = self.current, out
+        return out, n
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
