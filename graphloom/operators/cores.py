@@ -33,6 +33,8 @@ from graphloom.runtime import Workspace, maybe_broadcast
 DEFAULT_MIN_DEGREE = 3
 # Largest common-neighbour list a pair grows in a single array pass.
 DEFAULT_MAX_ARRAY = 1000
+# Candidate pairs up to which all cliques are grown up front in one batch.
+DEFAULT_EAGER_LIMIT = 2_000_000
 
 
 def candidates(
@@ -226,11 +228,17 @@ def rough_cores(
     max_rounds: int = 200,
     max_array: int = DEFAULT_MAX_ARRAY,
     workspace: Workspace | None = None,
+    eager_limit: int = DEFAULT_EAGER_LIMIT,
 ) -> DataFrame:
     """``(core_id, members, size)``: the greedy, possibly overlapping clique cores.
 
     ``core_id`` is the partner B of the seed A whose clique formed the core.
-    Raises if the rounds have not settled after ``max_rounds``."""
+    Raises if the rounds have not settled after ``max_rounds``.
+
+    Cliques depend only on the pair, not on claims.  When there are at most
+    ``eager_limit`` candidate pairs, all their cliques are grown in one batch
+    before the rounds (fewer, larger jobs); above it, each round grows only
+    the pairs newly proposed, so the work follows the proposals."""
     spark = arcs.sparkSession
     ws = workspace or Workspace(spark, "cores")
     deg = ws.materialize(degrees(arcs), "degrees")
@@ -244,7 +252,13 @@ def rough_cores(
     claim_type = cand.schema["priority"].dataType
     claims = spark.createDataFrame([], f"id {cand.schema['id'].dataType.simpleString()}, claimed_at {claim_type.simpleString()}")
     cliques = None
+    if options.count() <= eager_limit:
+        cliques = ws.materialize(
+            grow_cliques(arcs, options.select("a", "b"), deg, max_array, ws).select("a", "b", "members"),
+            "cliques",
+        )
     proposals = None
+    superseded = None
     for _ in range(max_rounds):
         free_seed = (
             cand.select(F.col("id").alias("a"), F.col("priority").alias("pa"))
@@ -291,8 +305,10 @@ def rough_cores(
             .limit(1)
             .count()
         )
-        ws.drop(claims)
-        claims = new_claims
+        # The claims of the round before stay until the next round: the cached
+        # proposals were computed from them.
+        ws.drop(superseded)
+        superseded, claims = claims, new_claims
         if not changed:
             break
     else:

@@ -46,6 +46,8 @@ def test_rough_cores_match_sequential_model_on_random_graphs(spark):
         a = arcs_of(spark, edges)
         expected = models.rough_cores(arc_list(spark, edges))
         assert core_dict(cores.rough_cores(a)) == expected, trial
+        # Growing cliques round by round, only for newly proposed pairs.
+        assert core_dict(cores.rough_cores(a, eager_limit=0)) == expected, trial
 
 
 def test_grow_cliques_row_path_equals_array_path(spark):
