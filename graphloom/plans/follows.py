@@ -9,6 +9,7 @@ from graphloom.operators import graph as graph_ops
 from graphloom.operators import hits as hits_ops
 from graphloom.operators import sketches
 from graphloom.operators.detection import detect_communities
+from graphloom.plans.outputs import output_dir, write_run_info, write_table
 from graphloom.runtime import Workspace, checkpoint_root
 from graphloom.sinks import text
 from graphloom.sources import follows as follow_src
@@ -30,8 +31,12 @@ def symmetrize_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.symmetrize(follow_edges(spark, data_dir))
 
 
-def validate_follow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follow_src.validate_follow_edges(_follows(spark, data_dir))
+def validate_follow_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of the follow checks; rows with a null id go to ``null_id_rows``."""
+    follows_df = _follows(spark, data_dir)
+    folder = output_dir(spark, "follow-checks", out_dir)
+    write_table(follow_src.null_id_rows(follows_df), folder, "null_id_rows")
+    return write_table(follow_src.validate_follow_edges(follows_df), folder, "report")
 
 
 def follow_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +51,10 @@ def _prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prior_scores", "account_id", "authority", "hub", "last_authority", "last_hub")
 
 
-def validate_prior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prior_src.rejected_prior_scores(_prior(spark, data_dir))
+def validate_prior_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected accounts with their reason, written as the table ``rejected_scores``."""
+    rejected = prior_src.rejected_prior_scores(_prior(spark, data_dir))
+    return write_table(rejected, output_dir(spark, "prior-score-checks", out_dir), "rejected_scores")
 
 
 def valid_prior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +93,38 @@ def score_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_ops.score_deltas(valid_prior_scores(spark, data_dir))
 
 
-def hits(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
-    """Hub and authority scores of every account after ``rounds`` rounds."""
-    return hits_ops.hits(follow_edges(spark, data_dir), max_iter=rounds).scores
+def hits(spark: SparkSession, data_dir: str, rounds: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Hub and authority scores of every account after ``rounds`` rounds,
+    written as the table ``scores``."""
+    result = hits_ops.hits(follow_edges(spark, data_dir), max_iter=rounds)
+    return write_table(result.scores, output_dir(spark, "hits", out_dir), "scores")
 
 
-def hits_until_converged(spark: SparkSession, data_dir: str, tol: float = 1e-9, max_iter: int = 100) -> DataFrame:
+def hits_until_converged(
+    spark: SparkSession, data_dir: str, tol: float = 1e-9, max_iter: int = 100, out_dir: str | None = None
+) -> DataFrame:
+    """Scores after the first round where both deltas are within ``tol``
+    (or ``max_iter``); writes ``scores`` and ``run_info``."""
     result = hits_ops.hits(follow_edges(spark, data_dir), max_iter=max_iter, tol=tol)
-    return result.scores.select(
+    folder = output_dir(spark, "hits-converged", out_dir)
+    write_run_info(spark, folder, result.iterations, result.converged)
+    scores = write_table(result.scores, folder, "scores")
+    return scores.select(
         *hits_ops.SCORE_COLUMNS,
         F.lit(result.iterations).cast("int").alias("iterations"),
         F.lit(result.converged).alias("converged"),
     )
 
 
-def hits_from_prior_scores(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
-    """HITS restarted from the valid prior scores; only those accounts are scored."""
+def hits_from_prior_scores(spark: SparkSession, data_dir: str, rounds: int = 20, out_dir: str | None = None) -> DataFrame:
+    """HITS restarted from the valid prior scores; only those accounts are
+    scored.  Rejected accounts are written to ``rejected_scores`` first."""
+    prior = _prior(spark, data_dir)
+    folder = output_dir(spark, "hits-from-prior", out_dir)
+    write_table(prior_src.rejected_prior_scores(prior), folder, "rejected_scores")
     edges = follow_edges(spark, data_dir)
-    return hits_ops.hits(edges, scores=valid_prior_scores(spark, data_dir), max_iter=rounds).scores
+    result = hits_ops.hits(edges, scores=prior_src.valid_prior_scores(prior), max_iter=rounds)
+    return write_table(result.scores, folder, "scores")
 
 
 def top_k(scores: DataFrame, column: str, k: int = 10) -> DataFrame:
@@ -153,11 +174,15 @@ def approx_degree_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_degree_percentiles(follow_edges(spark, data_dir))
 
 
-def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The community job on the follow graph taken as undirected."""
+def follow_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The community job on the follow graph taken as undirected; writes
+    ``memberships`` and ``run_info``."""
     ws = Workspace(spark, "follow-communities")
     arcs = ws.materialize(symmetrize_edges(spark, data_dir), "arcs")
-    return detect_communities(arcs, workspace=ws).memberships
+    result = detect_communities(arcs, workspace=ws)
+    folder = output_dir(spark, "follow-communities", out_dir)
+    write_run_info(spark, folder, result.rounds, result.converged)
+    return write_table(result.memberships, folder, "memberships")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -21,6 +21,7 @@ from graphloom.operators.detection import (
     with_run_info,
 )
 from graphloom.operators.graph import one_row
+from graphloom.plans.outputs import output_dir, write_run_info, write_table
 from graphloom.runtime import Workspace
 from graphloom.sources import edge_files
 from graphloom.sources.snapshots import check_resumable, run_state, saved_rounds, validate_label_snapshots
@@ -36,16 +37,25 @@ def friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_files.load_clean_edge_files(friend_lines(spark, data_dir))
 
 
-def validate_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edge_files.validate_edge_files(friend_lines(spark, data_dir))
+def validate_edge_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-file validation report, written as the table ``file_report``."""
+    report = edge_files.validate_edge_files(friend_lines(spark, data_dir))
+    return write_table(report, output_dir(spark, "edge-file-report", out_dir), "file_report")
 
 
-def quarantine_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edge_files.quarantine_edge_lines(friend_lines(spark, data_dir))
+def quarantine_edge_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every bad line with its reason, written as the table ``quarantined_lines``."""
+    bad = edge_files.quarantine_edge_lines(friend_lines(spark, data_dir))
+    return write_table(bad, output_dir(spark, "edge-quarantine", out_dir), "quarantined_lines")
 
 
-def load_clean_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return friend_graph(spark, data_dir)
+def load_clean_edge_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate all files, write the skipped ones and the arc table of the rest."""
+    lines = friend_lines(spark, data_dir)
+    folder = output_dir(spark, "friend-arcs", out_dir)
+    report = write_table(edge_files.validate_edge_files(lines), folder, "file_report")
+    write_table(edge_files.skipped_files(report), folder, "skipped_files")
+    return write_table(edge_files.load_clean_edge_files(lines, report), folder, "arcs")
 
 
 def load_edge_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
@@ -120,10 +130,13 @@ def _cores(spark: SparkSession, arcs: DataFrame, ws: Workspace) -> DataFrame:
     return ws.materialize(core_ops.rough_cores(arcs, workspace=ws), "cores")
 
 
-def rough_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rough_cores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clique cores of the friendship graph, written as the table ``cores``."""
     ws = Workspace(spark, "rough-cores")
     arcs = ws.materialize(friend_graph(spark, data_dir), "arcs")
-    return _cores(spark, arcs, ws)
+    cores = write_table(core_ops.rough_cores(arcs, workspace=ws), output_dir(spark, "cores", out_dir), "cores")
+    ws.close()
+    return cores
 
 
 def core_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,27 +198,23 @@ def propagate_rounds(spark: SparkSession, data_dir: str, rounds: int = 5) -> Dat
 def run_friend_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> CommunityResult:
     """The whole community job on the friendship graph.
 
-    With ``out_dir``, the cores, memberships and run info are also written
-    there as Parquet tables."""
+    Skips edge files with a bad line, then writes the tables ``skipped_files``,
+    ``cores``, ``memberships`` and ``run_info`` (rounds run, whether the stop
+    rule fired) under ``out_dir``; the result reads the written tables."""
     lines = friend_lines(spark, data_dir)
+    folder = output_dir(spark, "communities", out_dir)
     report = edge_files.validate_edge_files(lines)
+    write_table(edge_files.skipped_files(report), folder, "skipped_files")
     result = run_detection(edge_files.load_clean_edge_files(lines, report))
-    if out_dir is not None:
-        write_result(spark, result, out_dir, skipped=edge_files.skipped_files(report))
-    return result
+    return write_result(spark, result, folder)
 
 
-def write_result(spark: SparkSession, result: CommunityResult, out_dir: str, skipped: DataFrame | None = None) -> None:
-    """Write a community run's tables under ``out_dir``."""
-    base = out_dir.rstrip("/")
-    result.memberships.write.mode("errorifexists").parquet(f"{base}/memberships")
-    if result.cores is not None:
-        result.cores.write.mode("errorifexists").parquet(f"{base}/cores")
-    if skipped is not None:
-        skipped.write.mode("errorifexists").parquet(f"{base}/skipped_files")
-    spark.createDataFrame(
-        [(result.rounds, result.converged)], "rounds int, converged boolean"
-    ).write.mode("errorifexists").parquet(f"{base}/run_info")
+def write_result(spark: SparkSession, result: CommunityResult, folder: str) -> CommunityResult:
+    """Write a community run's tables under ``folder`` and return them read back."""
+    memberships = write_table(result.memberships, folder, "memberships")
+    cores = None if result.cores is None else write_table(result.cores, folder, "cores")
+    write_run_info(spark, folder, result.rounds, result.converged)
+    return CommunityResult(memberships, cores, result.rounds, result.converged)
 
 
 def detect_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,11 +244,11 @@ def communities_from_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_run_info(run_detection(arcs, seeds=seeds))
 
 
-def resume_communities(spark: SparkSession, data_dir: str, run_id: int | None = None, check: bool = False) -> DataFrame:
+def resume_communities(spark: SparkSession, data_dir: str, run_id: int | None = None, check: bool = True) -> DataFrame:
     """Carry a saved run on from its last two rounds to the stop rule.
 
-    Default: the most recent run.  With ``check``, the run's latest round must
-    pass the snapshot checks first."""
+    Default: the most recent run.  With ``check`` (the default), the run's
+    latest round must pass the snapshot checks first."""
     snaps = read_table(spark, data_dir, "label_snapshots")
     if run_id is None:
         run_id, _ = _latest_run_round(spark, data_dir)
@@ -253,6 +262,7 @@ def resume_communities(spark: SparkSession, data_dir: str, run_id: int | None =
     result = run_resume(
         arcs, run_state(snaps, run_id, by_rank[2]), run_state(snaps, run_id, by_rank[1]), by_rank[1]
     )
+    result = write_result(spark, result, output_dir(spark, "resumed-communities", None))
     return with_run_info(result, "last_round")
 
 

@@ -98,11 +98,14 @@ def validate_label_snapshots(
 
 
 def check_resumable(report: DataFrame, run_id: int) -> None:
-    """Raise unless the run's latest saved round passes every check."""
+    """Raise unless the run's latest saved round is a usable state: every
+    vertex's weights sum to one and are balanced.  Repeated rows (retries)
+    and vertices without friendship edges are tolerated; they are counted
+    in the report but do not change a restart."""
     rows = report.where(F.col("run_id") == F.lit(run_id)).orderBy(F.col("round").desc()).limit(1).collect()
     if not rows:
         raise ValueError(f"run {run_id} has no saved rounds")
     r = rows[0]
-    problems = {k: r[k] for k in ("n_bad_sum", "n_unbalanced", "n_unknown") if r[k]}
+    problems = {k: r[k] for k in ("n_bad_sum", "n_unbalanced") if r[k]}
     if problems:
         raise ValueError(f"run {run_id} round {r['round']} fails checks: {problems}")

@@ -119,3 +119,29 @@ def test_propagation_matches_exact_fractions(spark):
             assert got[v].keys() == state[v].keys()
             for k, w in state[v].items():
                 assert got[v][k] == pytest.approx(float(w))
+
+
+def test_snapshot_checks_and_resume_refusal(spark):
+    import pytest as _pytest
+
+    from graphloom.sources.snapshots import check_resumable, validate_label_snapshots
+
+    cols = "run_id bigint, round int, vertex_id bigint, label bigint, weight double"
+    rows = [
+        (1, 1, 10, 10, 1.0),
+        (1, 1, 10, 10, 1.0),  # a retry wrote this row twice
+        (1, 2, 10, 10, 0.5),
+        (1, 2, 10, 11, 0.5),
+        (1, 2, 99, 99, 1.0),  # vertex without edges
+        (2, 5, 10, 10, 0.9),  # weights sum to 0.9 and are unbalanced
+        (2, 5, 10, 11, 0.0),
+    ]
+    snaps = spark.createDataFrame(rows, cols)
+    graph_vertices = spark.createDataFrame([(10, 10), (11, 11)], "id bigint, label bigint")
+    report = {(r.run_id, r.round): r for r in validate_label_snapshots(snaps, graph_vertices).collect()}
+    assert tuple(report[(1, 1)])[2:] == (2, 1, 1, 0, 0, 0)
+    assert tuple(report[(1, 2)])[2:] == (3, 0, 2, 0, 0, 1)
+    assert tuple(report[(2, 5)])[2:] == (2, 0, 1, 1, 1, 0)
+    check_resumable(validate_label_snapshots(snaps, graph_vertices), 1)
+    with _pytest.raises(ValueError):
+        check_resumable(validate_label_snapshots(snaps, graph_vertices), 2)
