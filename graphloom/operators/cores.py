@@ -73,11 +73,21 @@ def candidate_arcs(cand: DataFrame, arcs: DataFrame) -> DataFrame:
 
 
 def strongest_neighbor(
-    arcs: DataFrame, min_degree: int = DEFAULT_MIN_DEGREE, tie_break: str = "id"
+    arcs: DataFrame,
+    min_degree: int = DEFAULT_MIN_DEGREE,
+    tie_break: str = "id",
+    claimed: DataFrame | None = None,
 ) -> DataFrame:
-    """``(id, partner, partner_degree)``: each candidate's candidate neighbour of
-    highest priority (highest degree, then the tie-break), nothing claimed."""
+    """``(id, partner, partner_degree)``: each unclaimed candidate's unclaimed
+    candidate neighbour of highest priority (highest degree, then the
+    tie-break).  ``claimed`` holds the ids already claimed (column ``id``);
+    by default nothing is."""
     ca = candidate_arcs(candidates(arcs, min_degree, tie_break), arcs)
+    if claimed is not None:
+        taken = claimed.select("id").distinct()
+        ca = ca.join(taken.withColumnRenamed("id", "a"), "a", "left_anti").join(
+            taken.withColumnRenamed("id", "b"), "b", "left_anti"
+        )
     best = ca.groupBy("a").agg(F.min(F.struct("pb", "b", "b_degree")).alias("best"))
     return best.select(
         F.col("a").alias("id"),

@@ -71,6 +71,9 @@ def test_seed_candidates_and_strongest_neighbor(spark):
     assert got == [(4, 4, 1), (1, 3, 2), (2, 3, 3), (3, 3, 4), (9, 3, 5)]
     partners = {r.id: (r.partner, r.partner_degree) for r in cores.strongest_neighbor(a).collect()}
     assert partners == {1: (4, 4), 2: (4, 4), 3: (4, 4), 4: (1, 3), 9: (4, 4)}
+    claimed = spark.createDataFrame([(4,)], "id bigint")
+    partners = {r.id: r.partner for r in cores.strongest_neighbor(a, claimed=claimed).collect()}
+    assert partners == {1: 2, 2: 1, 3: 1}
 
 
 def test_common_neighbors_ignore_self_loops(spark):
