@@ -61,3 +61,23 @@ def consecutive_rank(
     return numbered.withColumn(
         name, (offset_of[F.col(_PID)] + F.col(_LOCAL) + 1).cast("bigint")
     ).drop(_PID, _LOCAL)
+
+
+def average_rank(
+    df: DataFrame, value: Column, key: str, name: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Add column ``name``: the 1-based rank of each row by ``value`` descending,
+    rows with equal values sharing the mean of their positions (the ranks a
+    Spearman correlation uses).  ``value`` must not be null; ``key`` is a unique
+    column that only fixes the order of the positions inside a tie.
+
+    The positions come from ``consecutive_rank``; each tie's first and last
+    position is a partial aggregate per value, joined back on the value, so
+    a value shared by a third of all rows is neither sorted nor gathered in
+    one task."""
+    tie = "__rank_value"
+    pos = "__rank_position"
+    keyed = df.withColumn(tie, value)
+    ranked = consecutive_rank(keyed, [F.col(tie).desc(), F.col(key).asc()], pos, workspace)
+    ties = ranked.groupBy(tie).agg(((F.min(pos) + F.max(pos)) / 2).alias(name))
+    return ranked.join(ties, tie).drop(tie, pos)

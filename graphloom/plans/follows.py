@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import graph as graph_ops
 from graphloom.operators import hits as hits_ops
+from graphloom.operators import ranking
 from graphloom.operators import sketches
 from graphloom.operators.detection import detect_communities
 from graphloom.plans.outputs import output_dir, write_run_info, write_table
@@ -146,6 +147,43 @@ def top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(hits(spark, data_dir), "hub")
 
 
+def hub_authority_agreement(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """``(id, authority, followers, authority_rank, follower_rank, rank_gap)``
+    for every account of the follow graph.
+
+    Both ranks are average ranks, best first: authorities compared at 9
+    decimals, followers as distinct follower accounts.  A large positive
+    ``rank_gap`` (``follower_rank - authority_rank``) marks an account whose
+    authority outranks its following, typically one followed by a few strong
+    hubs; a large negative gap marks a widely followed account that the hubs
+    ignore."""
+    ws = Workspace(spark, "agreement")
+    scores = hits_ops.hits(follow_edges(spark, data_dir), max_iter=rounds, workspace=ws).scores
+    degrees = follow_src.follow_degrees(follow_edges(spark, data_dir)).select(
+        "id", F.col("in_distinct").alias("followers")
+    )
+    joined = scores.select("id", "authority").join(degrees, "id", "left").select(
+        "id", "authority", F.coalesce("followers", F.lit(0)).cast("bigint").alias("followers")
+    )
+    by_authority = ranking.average_rank(joined, F.round("authority", 9), "id", "authority_rank", ws)
+    both = ranking.average_rank(by_authority, F.col("followers"), "id", "follower_rank", ws)
+    return both.select(
+        "id", "authority", "followers", "authority_rank", "follower_rank",
+        (F.col("follower_rank") - F.col("authority_rank")).alias("rank_gap"),
+    )
+
+
+def authority_degree_correlation(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """One row ``(n_accounts, spearman)``: the Spearman rank correlation between
+    authority and follower count over all accounts (the Pearson correlation of
+    their average ranks); null for fewer than two accounts or a constant rank."""
+    ranks = hub_authority_agreement(spark, data_dir, rounds)
+    return ranks.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_accounts"),
+        F.corr("authority_rank", "follower_rank").alias("spearman"),
+    )
+
+
 def _export_dir(spark: SparkSession, name: str) -> str:
     import uuid
 

@@ -380,3 +380,32 @@ SELECT m.id, m.group_id AS label, 1.0 / c.n AS weight FROM members m JOIN counts
 UNION ALL
 SELECT id, id AS label, 1.0 AS weight FROM degrees WHERE id NOT IN (SELECT id FROM counts)
 """
+
+COMMUNITY_QUALITY_SQL = FRIENDSHIP_ARCS_CTE + """
+, rows AS (
+    SELECT DISTINCT run_id, round, vertex_id AS id, label FROM label_snapshots
+), latest AS (
+    SELECT r.run_id, r.id, r.label FROM rows r
+    JOIN (SELECT run_id, max(round) AS round FROM label_snapshots GROUP BY run_id) t USING (run_id, round)
+), links AS (
+    SELECT src, dst FROM arcs WHERE src <> dst
+), touched AS (
+    SELECT m.run_id, m.label, (o.id IS NOT NULL) AS inside
+    FROM links x JOIN latest m ON m.id = x.src
+    LEFT JOIN latest o ON o.run_id = m.run_id AND o.label = m.label AND o.id = x.dst
+), per_label AS (
+    SELECT run_id, label, count(*) AS volume, count(*) FILTER (WHERE inside) AS inner_arcs
+    FROM touched GROUP BY run_id, label
+), sizes AS (
+    SELECT run_id, label, count(*) AS size FROM latest GROUP BY run_id, label
+)
+SELECT s.run_id, s.label, s.size::BIGINT AS size,
+       (coalesce(p.inner_arcs, 0) // 2)::BIGINT AS internal_edges,
+       (coalesce(p.volume, 0) - coalesce(p.inner_arcs, 0))::BIGINT AS cut_arcs,
+       coalesce(p.volume, 0)::BIGINT AS volume,
+       (coalesce(p.inner_arcs, 0) // 2)::DOUBLE / nullif(s.size * (s.size - 1) / 2.0, 0) AS density,
+       (coalesce(p.volume, 0) - coalesce(p.inner_arcs, 0))::DOUBLE
+           / nullif(least(coalesce(p.volume, 0), (SELECT count(*) FROM links) - coalesce(p.volume, 0)), 0)
+           AS conductance
+FROM sizes s LEFT JOIN per_label p USING (run_id, label)
+"""

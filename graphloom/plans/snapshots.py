@@ -100,6 +100,15 @@ def vertex_label_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return com.vertex_label_maps(_latest(spark, data_dir), "run_id")
 
 
+def community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conductance and internal edge density of every community in each run's
+    latest saved round, measured on the friendship graph: a way to judge
+    detected communities when there is no ground truth to compare with."""
+    from graphloom.plans.friendship import friend_graph
+
+    return com.community_quality(_latest(spark, data_dir), friend_graph(spark, data_dir), "run_id")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the snapshot jobs return; the tests compare the jobs with it.
 SNAPSHOT_ROWS_CTE = """
