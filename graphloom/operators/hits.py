@@ -222,7 +222,8 @@ def hits(
             F.col("authority").alias("last_authority"), F.col("hub").alias("last_hub"),
         )
         new_scores, cached = _round(graph, start, norm, n_scores)
-        current, _ = chain.advance(new_scores)
+        # The score table keeps its accounts, so its size is already known.
+        current, _ = chain.advance(new_scores, count=False)
         for df in cached:
             df.unpersist()
         if tol is not None:

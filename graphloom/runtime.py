@@ -101,10 +101,12 @@ class RoundChain:
         self.previous: DataFrame | None = None
         self.current = start
 
-    def advance(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """Make ``df`` the current state; return it and its row count."""
+    def advance(self, df: DataFrame, count: bool = True) -> tuple[DataFrame, int | None]:
+        """Make ``df`` the current state; return it and its row count (``None``
+        when ``count`` is off, for callers that learn it from their own
+        aggregates and save the extra job)."""
         out = self.ws.materialize(df, self.tag)
-        n = out.count()
+        n = out.count() if count else None
         self.ws.drop(self.previous)
         self.previous, self.current = self.current, out
         return out, n
