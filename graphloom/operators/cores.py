@@ -262,7 +262,8 @@ def rough_cores(
     claim_type = cand.schema["priority"].dataType
     claims = spark.createDataFrame([], f"id {cand.schema['id'].dataType.simpleString()}, claimed_at {claim_type.simpleString()}")
     cliques = None
-    if options.count() <= eager_limit:
+    eager = options.count() <= eager_limit
+    if eager:
         cliques = ws.materialize(
             grow_cliques(arcs, options.select("a", "b"), deg, max_array, ws).select("a", "b", "members"),
             "cliques",
@@ -290,10 +291,12 @@ def rough_cores(
                 "a", "pa", F.col("best.b").alias("b")
             )
         ).persist()
+        # Eagerly grown cliques already cover every candidate pair, so only
+        # the lazy mode looks for pairs proposed for the first time.
         new_pairs = proposals.select("a", "b")
         if cliques is not None:
             new_pairs = new_pairs.join(cliques.select("a", "b"), ["a", "b"], "left_anti")
-        if not new_pairs.isEmpty():
+        if not eager and not new_pairs.isEmpty():
             grown = grow_cliques(arcs, new_pairs, deg, max_array, ws).select("a", "b", "members")
             merged = grown if cliques is None else cliques.unionByName(grown)
             merged = ws.materialize(merged, "cliques")
