@@ -3,7 +3,9 @@
 Edge files land in a source folder as Parquet line tables ``(file_name,
 line_no, line)``, each landed file holding whole edge files.  Every
 micro-batch validates its edge files, quarantines the files with a bad line,
-and appends only arcs the table does not hold yet.
+and appends only arcs the table does not hold yet.  A batch small enough to
+broadcast finds its known arcs with one scan of the table and no shuffle of
+it; a larger batch shuffles both sides on the arc.
 
 Exactly-once: each batch writes its own ``batch_id=N`` partition with
 overwrite, and only compares against partitions of earlier batches.  A batch
@@ -17,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from graphloom.runtime import maybe_broadcast
 from graphloom.sources.edge_files import load_clean_edge_files, skipped_files, validate_edge_files
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+# Bytes per broadcast arc row of two 64-bit ids, a generous estimate.
+_ARC_ROW_BYTES = 32
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,11 +59,19 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     try:
         report = validate_edge_files(lines).persist()
         skipped_files(report).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-        arcs = load_clean_edge_files(lines, report)
+        arcs = load_clean_edge_files(lines, report).persist()
+        fresh = arcs
         if _exists(spark, f"{base}/arcs"):
             earlier = spark.read.parquet(f"{base}/arcs").where(F.col("batch_id") < F.lit(batch_id))
-            arcs = arcs.join(earlier.select("src", "dst"), ["src", "dst"], "left_anti")
-        arcs.write.mode("overwrite").parquet(f"{base}/arcs/batch_id={batch_id}")
+            # The arcs of this batch already in the table: the batch side is
+            # broadcast when its counted size allows, so the table is only
+            # scanned (two columns), not shuffled; the final anti-join then
+            # moves batch-sized data only.
+            keys = maybe_broadcast(arcs.select("src", "dst"), arcs.count(), _ARC_ROW_BYTES)
+            seen = earlier.select("src", "dst").join(keys, ["src", "dst"], "left_semi")
+            fresh = arcs.join(seen, ["src", "dst"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{base}/arcs/batch_id={batch_id}")
+        arcs.unpersist()
         report.unpersist()
     finally:
         lines.unpersist()
