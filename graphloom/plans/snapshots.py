@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import communities as com
 from graphloom.operators import labels as label_ops
+from graphloom.runtime import Workspace
 from graphloom.sources.snapshots import last_two_rounds, latest_memberships, snapshot_rows
 from graphloom.sources.tables import read_table
 
@@ -106,7 +107,10 @@ def community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     detected communities when there is no ground truth to compare with."""
     from graphloom.plans.friendship import friend_graph
 
-    return com.community_quality(_latest(spark, data_dir), friend_graph(spark, data_dir), "run_id")
+    # The memberships feed three sides of the measure; written once, the
+    # snapshot table is read and de-duplicated once.
+    latest = Workspace(spark, "community-quality").materialize(_latest(spark, data_dir), "memberships")
+    return com.community_quality(latest, friend_graph(spark, data_dir), "run_id")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating
