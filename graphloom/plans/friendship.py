@@ -237,6 +237,21 @@ def community_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detected_community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conductance and internal edge density of every community the full job
+    detects on the friendship graph, measured on that same graph: the check
+    that freshly detected communities are denser inside than across."""
+    from graphloom.operators.communities import community_quality
+
+    # The arcs are written once and read by both the detection and the
+    # measure; the detection keeps its own workspace, which it clears.
+    arcs = Workspace(spark, "detected-quality").materialize(
+        edge_files.load_clean_edge_files(friend_lines(spark, data_dir)), "arcs"
+    )
+    result = run_detection(arcs)
+    return community_quality(result.memberships, arcs)
+
+
 def communities_from_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community detection seeded from user-declared groups."""
     arcs = friend_graph(spark, data_dir)

@@ -81,3 +81,13 @@ def test_keys_keep_runs_apart(spark):
     )
     got = {(r["run_id"], r["label"]): (r["size"], r["internal_edges"], r["cut_arcs"]) for r in df.collect()}
     assert got == {(1, 5): (2, 1, 2), (2, 5): (1, 0, 2), (2, 6): (1, 0, 2)}
+
+
+def test_detected_communities_measured_on_their_graph(spark, small_dir):
+    from graphloom.plans import friendship
+
+    df = friendship.detected_community_quality(spark, small_dir)
+    result = friendship.detect_communities(spark, small_dir)
+    memberships = [(r["id"], r["label"]) for r in result.collect()]
+    edges = [(r["src"], r["dst"]) for r in friendship.friend_graph(spark, small_dir).collect()]
+    assert as_dict(df) == rounded(brute_quality(edges, memberships))
