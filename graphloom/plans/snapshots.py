@@ -101,6 +101,28 @@ def vertex_label_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return com.vertex_label_maps(_latest(spark, data_dir), "run_id")
 
 
+def label_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how much the last two saved rounds disagree on each vertex's
+    dominant label: ``(run_id, n_both, n_changed, n_only_older, n_only_newer,
+    changed_fraction)``.  A run whose sizes already agree (the stop rule) can
+    still move many vertices between labels; this shows how settled it is.
+    Runs with a single saved round compare it with nothing (all rows new)."""
+    rows = last_two_rounds(_snapshots(spark, data_dir))
+    dominant = com.dominant_labels(rows.drop("round"), "run_id", "rank")
+    newer = dominant.where(F.col("rank") == 1).select("run_id", "id", F.col("label").alias("new_label"))
+    older = dominant.where(F.col("rank") == 2).select("run_id", "id", F.col("label").alias("old_label"))
+    both = F.col("old_label").isNotNull() & F.col("new_label").isNotNull()
+    counts = older.join(newer, ["run_id", "id"], "full").groupBy("run_id").agg(
+        F.count_if(both).cast("bigint").alias("n_both"),
+        F.count_if(both & (F.col("old_label") != F.col("new_label"))).cast("bigint").alias("n_changed"),
+        F.count_if(F.col("new_label").isNull()).cast("bigint").alias("n_only_older"),
+        F.count_if(F.col("old_label").isNull()).cast("bigint").alias("n_only_newer"),
+    )
+    return counts.select(
+        "*", F.try_divide(F.col("n_changed").cast("double"), F.nullif("n_both", F.lit(0)).cast("double")).alias("changed_fraction")
+    )
+
+
 def community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conductance and internal edge density of every community in each run's
     latest saved round, measured on the friendship graph: a way to judge
@@ -195,3 +217,25 @@ SELECT a.run_id, a.label AS label_a, b.label AS label_b, count(*)::BIGINT AS sha
 FROM latest a JOIN latest b ON a.run_id = b.run_id AND a.id = b.id AND a.label < b.label
 GROUP BY ALL
 """
+
+LABEL_CHURN_SQL = SNAPSHOT_ROWS_CTE + """
+, last_two AS (
+    SELECT r.run_id, k.rank, r.id, r.label, r.weight FROM rows r
+    JOIN ranked_rounds k USING (run_id, round) WHERE k.rank <= 2
+), dominant_two AS (
+    SELECT run_id, rank, id, arg_min(label, (-round(weight, 9), label)) AS label
+    FROM last_two GROUP BY run_id, rank, id
+), paired AS (
+    SELECT coalesce(o.run_id, n.run_id) AS run_id, o.label AS old_label, n.label AS new_label
+    FROM (SELECT * FROM dominant_two WHERE rank = 2) o
+    FULL JOIN (SELECT * FROM dominant_two WHERE rank = 1) n USING (run_id, id)
+)
+SELECT run_id,
+       count(*) FILTER (WHERE old_label IS NOT NULL AND new_label IS NOT NULL)::BIGINT AS n_both,
+       count(*) FILTER (WHERE old_label IS NOT NULL AND new_label IS NOT NULL AND old_label <> new_label)::BIGINT AS n_changed,
+       count(*) FILTER (WHERE new_label IS NULL)::BIGINT AS n_only_older,
+       count(*) FILTER (WHERE old_label IS NULL)::BIGINT AS n_only_newer,
+       (count(*) FILTER (WHERE old_label IS NOT NULL AND new_label IS NOT NULL AND old_label <> new_label))::DOUBLE
+           / nullif(count(*) FILTER (WHERE old_label IS NOT NULL AND new_label IS NOT NULL), 0) AS changed_fraction
+FROM paired GROUP BY run_id
+"""

@@ -91,3 +91,25 @@ def test_detected_communities_measured_on_their_graph(spark, small_dir):
     memberships = [(r["id"], r["label"]) for r in result.collect()]
     edges = [(r["src"], r["dst"]) for r in friendship.friend_graph(spark, small_dir).collect()]
     assert as_dict(df) == rounded(brute_quality(edges, memberships))
+
+
+def test_label_churn_golden(spark):
+    import tempfile
+
+    from graphloom.plans import snapshots
+
+    # Made-up saved rounds: run 1 has rounds 3 and 4 (plus an older round 1
+    # that is ignored) and a repeated row; run 2 has a single round.
+    rows = [
+        (1, 1, 10, 99, 1.0),
+        (1, 3, 10, 5, 1.0), (1, 3, 11, 5, 0.5), (1, 3, 11, 6, 0.5), (1, 3, 12, 6, 1.0),
+        (1, 4, 10, 5, 1.0), (1, 4, 10, 5, 1.0), (1, 4, 11, 6, 0.6), (1, 4, 11, 5, 0.4), (1, 4, 13, 6, 1.0),
+        (2, 7, 20, 8, 1.0),
+    ]
+    folder = tempfile.mkdtemp(prefix="churn-")
+    spark.createDataFrame(rows, "run_id bigint, round int, vertex_id bigint, label bigint, weight double").selectExpr(
+        "*", "timestamp'2026-01-01 00:00:00' AS saved_at"
+    ).write.parquet(f"{folder}/label_snapshots.parquet")
+    got = {r["run_id"]: tuple(r)[1:] for r in snapshots.label_churn(spark, folder).collect()}
+    # Vertex 11 tied at 0.5 took label 5 in round 3 and moves to 6; 12 left, 13 joined.
+    assert got == {1: (2, 1, 1, 1, 0.5), 2: (0, 0, 0, 1, None)}
