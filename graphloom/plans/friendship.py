@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphloom.operators import cores as core_ops
 from graphloom.operators import graph as graph_ops
 from graphloom.operators import labels as label_ops
-from graphloom.operators.communities import community_summary
+from graphloom.operators.communities import community_quality, community_summary
 from graphloom.operators.detection import (
     CommunityResult,
     detect_communities as run_detection,
@@ -241,8 +241,6 @@ def detected_community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conductance and internal edge density of every community the full job
     detects on the friendship graph, measured on that same graph: the check
     that freshly detected communities are denser inside than across."""
-    from graphloom.operators.communities import community_quality
-
     # The arcs are written once and read by both the detection and the
     # measure; the detection keeps its own workspace, which it clears.
     arcs = Workspace(spark, "detected-quality").materialize(
