@@ -9,6 +9,7 @@ from graphloom.operators import graph as graph_ops
 from graphloom.operators import hits as hits_ops
 from graphloom.operators import ranking
 from graphloom.operators import sketches
+from graphloom.operators.communities import community_leaders as community_leaders_of
 from graphloom.operators.detection import detect_communities
 from graphloom.plans.outputs import output_dir, write_run_info, write_table
 from graphloom.runtime import Workspace, checkpoint_root
@@ -223,6 +224,16 @@ def follow_communities(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(result.memberships, folder, "memberships")
 
 
+def community_leaders(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """For every community detected on the follow graph (taken as undirected),
+    its most authoritative member by HITS over the directed follow graph, and
+    how many fellow members follow that leader: who a community gathers around."""
+    memberships = follow_communities(spark, data_dir)
+    edges = follow_edges(spark, data_dir)
+    scores = hits_ops.hits(edges, max_iter=rounds).scores
+    return community_leaders_of(memberships, scores, edges)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the follow-graph jobs return; the tests compare the jobs with it.
 FOLLOW_EDGES_CTE = """

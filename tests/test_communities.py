@@ -113,3 +113,35 @@ def test_label_churn_golden(spark):
     got = {r["run_id"]: tuple(r)[1:] for r in snapshots.label_churn(spark, folder).collect()}
     # Vertex 11 tied at 0.5 took label 5 in round 3 and moves to 6; 12 left, 13 joined.
     assert got == {1: (2, 1, 1, 1, 0.5), 2: (0, 0, 0, 1, None)}
+
+
+def test_community_leaders_brute_force(spark):
+    from graphloom.operators.communities import community_leaders
+
+    rng = random.Random(3)
+    memberships = sorted({(v, rng.randrange(5)) for v in range(30) for _ in range(2)})
+    # Vertex 29 has no score; a tie on authority goes to the smaller id.
+    scores = [(v, round(rng.random(), 3) if v not in (4, 7) else 0.999) for v in range(29)]
+    edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(120)] + [(5, 5), (1, 4), (1, 4)]
+    df = community_leaders(
+        spark.createDataFrame([(v, lab, 1.0) for v, lab in memberships], "id bigint, label bigint, weight double"),
+        spark.createDataFrame(scores, "id bigint, authority double"),
+        spark.createDataFrame(edges, "src bigint, dst bigint"),
+    )
+    score = dict(scores)
+    groups = {}
+    for v, lab in memberships:
+        groups.setdefault(lab, set()).add(v)
+    expected = {}
+    for lab, group in groups.items():
+        leader = min(group, key=lambda v: (-round(score.get(v, 0.0), 9), v))
+        followers = {s for s, d in edges if d == leader and s != leader and s in group}
+        mean = sum(score.get(v, 0.0) for v in group) / len(group)
+        share = None if len(group) == 1 else len(followers) / (len(group) - 1)
+        expected[lab] = (len(group), leader, score.get(leader, 0.0), round(mean, 12), len(followers), share)
+    got = {
+        r["label"]: (r["size"], r["leader"], r["leader_authority"], round(r["mean_authority"], 12),
+                     r["inside_followers"], r["inside_share"])
+        for r in df.collect()
+    }
+    assert got == expected
