@@ -23,6 +23,8 @@ def test_table_jobs_stay_in_the_jvm(spark, small_dir):
         friendship.common_neighbors,
         snapshots.dominant_labels,
         snapshots.drop_nested_communities,
+        snapshots.community_quality,
+        snapshots.label_churn,
         follows.follow_degrees,
         follows.normalize_max,
         commerce.trade_graph,
@@ -54,3 +56,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(commerce.copurchase_graph(spark, small_dir))
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(l_partkey\)", plan)
+
+
+def test_quality_measure_has_no_cartesian_product(spark, small_dir):
+    plan = plan_of(snapshots.community_quality(spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
