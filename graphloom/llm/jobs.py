@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import byte_bpe, fingerprints, packing, simhash, token_counts, url_rules, vector_dedup
+from graphloom.llm import (
+    byte_bpe,
+    fingerprints,
+    language_id,
+    lm_scoring,
+    packing,
+    private_data,
+    simhash,
+    token_counts,
+    url_rules,
+    vector_dedup,
+)
 from graphloom.sources.tables import read_table
 
 URL_RULES = (
@@ -22,6 +33,49 @@ URL_RULES = (
 )
 
 
+def _fold(doc_id: str = "doc_id") -> Column:
+    """One of five parts of the documents, by a checksum of the id: for held-out measurement."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find emails, IP addresses, payment cards and phone numbers in every document."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    found = private_data.find_private_data(docs)
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("bigint").alias("n_" + kind)
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(written("pattern_spans"), 256).alias("base_sha256"),
+        written("private_spans").alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language by a model of the labelled documents outside
+    one held-out fifth."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang").withColumn("held_out", _fold() == 0)
+    model = language_id.train(docs.where(~F.col("held_out")))
+    return language_id.identify(docs.drop("lang"), model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a bigram model of the documents outside one held-out fifth."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    scored = lm_scoring.score_documents(docs, docs.where(_fold() != 1))
+    return scored.select(
+        "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winnowing fingerprints of every document and of an edited version of it, with the
     likeness of the two, to see how well fingerprints survive an edit."""

@@ -24,6 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 UNDETERMINED = "und"
 # Longest part of a word scored at once; longer runs of letters are scored part by part.
-LONGEST_WORD = 48
+LONGEST_WORD = 40
 CACHED_WORDS = 1 << 18
 SMOOTHING = 0.1
 
@@ -58,61 +59,64 @@ class PieceModel:
     letter that is no piece of the vocabulary."""
 
     def __init__(self, pieces: dict[str, int], log_probs: np.ndarray, languages: list[str]):
-        self.pieces, self.languages = pieces, languages
-        self.probs = np.exp(log_probs)
+        self.pieces, self.log_probs, self.languages = pieces, log_probs, languages
+        self.probs = np.exp(log_probs.astype(np.float64)).T.tolist()
         self.longest = max(map(len, pieces), default=1)
         self.word_scores = lru_cache(CACHED_WORDS)(self.score_word)
 
     def arcs(self, word: str) -> list[tuple[int, int, int]]:
         """(start, end, piece number) of every piece found in a marked word."""
-        found, unknown = [], len(self.pieces)
+        found, unknown, number = [], len(self.pieces), self.pieces.get
         for start in range(len(word)):
             for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                piece = self.pieces.get(word[start:end])
+                piece = number(word[start:end])
                 if piece is not None:
                     found.append((start, end, piece))
                 elif end == start + 1:
                     found.append((start, end, unknown))
         return found
 
-    def forward(self, arcs: list[tuple[int, int, int]], size: int) -> np.ndarray:
-        """Probability of each beginning of a word, in all segmentations; by language."""
-        alpha = np.zeros((size + 1, self.probs.shape[1]))
-        alpha[0] = 1.0
+    @staticmethod
+    def forward(arcs: list[tuple[int, int, int]], size: int, probs: list[float]) -> list[float]:
+        """Probability of each beginning of a word, summed over all its segmentations."""
+        alpha = [1.0] + [0.0] * size
         for start, end, piece in arcs:
-            alpha[end] += alpha[start] * self.probs[piece]
+            alpha[end] += alpha[start] * probs[piece]
         return alpha
 
-    def score_word(self, word: str) -> np.ndarray:
-        """Log probability of a word in each language."""
-        total = np.zeros(len(self.languages))
+    def parts(self, word: str) -> Iterator[str]:
         for i in range(0, len(word), LONGEST_WORD):
-            part = (WORD_START if i == 0 else "") + word[i : i + LONGEST_WORD]
-            total += np.log(self.forward(self.arcs(part), len(part))[-1])
-        return total
+            yield (WORD_START if i == 0 else "") + word[i : i + LONGEST_WORD]
+
+    def score_word(self, word: str) -> tuple[float, ...]:
+        """Log probability of a word in each language."""
+        total = [0.0] * len(self.languages)
+        for part in self.parts(word):
+            arcs = self.arcs(part)
+            for language, probs in enumerate(self.probs):
+                total[language] += math.log(self.forward(arcs, len(part), probs)[-1])
+        return tuple(total)
 
     def expected(self, word: str, language: int, count: float, totals: np.ndarray) -> None:
         """Share a word's count among its pieces, by the probability of the segmentations."""
-        for i in range(0, len(word), LONGEST_WORD):
-            part = (WORD_START if i == 0 else "") + word[i : i + LONGEST_WORD]
-            arcs, probs = self.arcs(part), self.probs[:, language]
-            alpha, beta = [0.0] * (len(part) + 1), [0.0] * (len(part) + 1)
-            alpha[0] = beta[-1] = 1.0
-            weights = [float(probs[piece]) for _, _, piece in arcs]
-            for (start, end, _), p in zip(arcs, weights):
-                alpha[end] += alpha[start] * p
-            for (start, end, _), p in zip(reversed(arcs), reversed(weights)):
-                beta[start] += beta[end] * p
-            for (start, end, piece), p in zip(arcs, weights):
-                totals[piece] += count * alpha[start] * p * beta[end] / alpha[-1]
+        probs = self.probs[language]
+        for part in self.parts(word):
+            arcs = self.arcs(part)
+            alpha = self.forward(arcs, len(part), probs)
+            beta = [0.0] * len(part) + [1.0]
+            for start, end, piece in reversed(arcs):
+                beta[start] += beta[end] * probs[piece]
+            for start, end, piece in arcs:
+                totals[piece] += count * alpha[start] * probs[piece] * beta[end] / alpha[-1]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        for word in words:
-            total += self.word_scores(word) if len(word) <= LONGEST_WORD else self.score_word(word)
+        short = max(map(len, words)) <= LONGEST_WORD
+        scores = map(self.word_scores if short else self.score_word, words)
+        n = len(self.languages)
+        total = np.fromiter(chain.from_iterable(scores), float, len(words) * n).reshape(-1, n).sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -163,7 +167,7 @@ def train(
 
 
 def _expected_counts(model: PieceModel):
-    pieces, log_probs, languages = model.pieces, np.log(model.probs), model.languages
+    pieces, log_probs, languages = model.pieces, model.log_probs, model.languages
 
     def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         local = PieceModel(pieces, log_probs, languages)
@@ -182,7 +186,7 @@ def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
     share of the best language in the total probability)."""
     # Pieces x languages: a size that the vocabulary bounds.
     shared = documents.sparkSession.sparkContext.broadcast(
-        (model.pieces, np.log(model.probs).astype(np.float32), model.languages)
+        (model.pieces, model.log_probs, model.languages)
     )
 
     @F.pandas_udf("lang_pred string, lang_score double")
