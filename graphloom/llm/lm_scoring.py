@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,7 +40,6 @@ BITS_PER_ENTRY = 10
 PROBES = 4
 LEVELS = 40
 END = b"\n"  # white space, so no word can be equal to it
-CACHED_WORDS = 1 << 18
 PORTION = 1 << 20
 # Most frequent words whose exact counts are sent to every worker.
 FREQUENT_WORDS = 1 << 19
@@ -50,16 +48,11 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 MASK = (1 << 64) - 1
 
 
-@lru_cache(CACHED_WORDS)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit numbers of a text's words and its end token."""
+    """Odd 64-bit numbers of a text's words and its end token."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     words.append(END)
-    return np.fromiter(map(_word_hash, words), dtype=np.uint64, count=len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), dtype=np.uint64) | np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -82,17 +75,18 @@ class Texts:
         self.words = np.concatenate(hashed)
         self.before = np.arange(-1, len(self.words) - 1)
         self.before[self.starts] = self.starts + self.sizes - 1
-        self.pairs = mix(self.words[self.before] * ODD + self.words)
+        # Even numbers, so that words and pairs can share a table.
+        self.pairs = mix(self.words[self.before] * ODD + self.words) << np.uint64(1)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sum over each text; every text has at least its end token."""
         return np.add.reduceat(values, self.starts)
 
 
-def in_portions(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Runs of rows with about ``PORTION`` characters of text; a longer text is a run of its own."""
+def in_portions(pdf: pd.DataFrame, size: int = PORTION) -> Iterator[pd.DataFrame]:
+    """Runs of rows with about ``size`` characters of text; a longer text is a run of its own."""
     total = pdf["text"].str.len().fillna(0).cumsum()
-    for _, part in pdf.groupby((total // PORTION).to_numpy(), sort=True):
+    for _, part in pdf.groupby((total // size).to_numpy(), sort=True):
         yield part
 
 
@@ -140,21 +134,24 @@ def read_levels(grams: np.ndarray, segments: np.ndarray, bits: np.ndarray, first
     return levels
 
 
+IS_WORD = "gram % 2 != 0"
+
+
 def _count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, is_word, n) over all texts, with the sums of a batch taken first."""
+    """(gram, n) of all words and pairs, with the sums of a portion taken first."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if len(pdf):
-                texts = Texts(pdf["text"].tolist())
-                for is_word, grams in ((True, texts.words), (False, texts.pairs)):
-                    gram, n = np.unique(grams, return_counts=True)
-                    yield pd.DataFrame({"gram": gram.view(np.int64), "is_word": is_word, "n": n})
+            for part in in_portions(pdf, 8 * PORTION):
+                texts = Texts(part["text"].tolist())
+                for grams in (texts.words, texts.pairs):
+                    gram, n = np.unique(grams.view(np.int64), return_counts=True)
+                    yield pd.DataFrame({"gram": gram, "n": n})
 
     return (
         texts.select("text")
-        .mapInPandas(count, "gram bigint, is_word boolean, n bigint")
-        .groupBy("gram", "is_word")
+        .mapInPandas(count, "gram bigint, n bigint")
+        .groupBy("gram")
         .agg(F.sum("n").alias("n"))
     )
 
@@ -178,8 +175,8 @@ def score_documents(
     ws = workspace or Workspace(spark, "lm")
     grams = ws.materialize(_count_grams(training), "grams")
     sizes = grams.agg(
-        F.coalesce(F.sum(F.when(F.col("is_word"), F.col("n"))), F.lit(0)).alias("tokens"),
-        F.count(F.when(F.col("is_word"), 1)).alias("words"),
+        F.coalesce(F.sum(F.when(F.expr(IS_WORD), F.col("n"))), F.lit(0)).alias("tokens"),
+        F.count(F.when(F.expr(IS_WORD), 1)).alias("words"),
         F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0)).alias("entries"),
     ).first()
     tokens, distinct = int(sizes["tokens"]), int(sizes["words"])
@@ -195,7 +192,7 @@ def score_documents(
         .applyInPandas(build, "segment bigint, bits binary"),
         "filters",
     )
-    known = spark.sparkContext.broadcast(_frequent_words(grams.where("is_word")))
+    known = spark.sparkContext.broadcast(_frequent_words(grams.where(IS_WORD)))
     at_once = max(1, filter_bytes // SEGMENT_BYTES)
     # One byte per n-gram found so far: the words' levels, then the bigrams'.
     state = documents.select("doc_id", "text", F.lit(None).cast("binary").alias("levels"))
@@ -296,7 +293,7 @@ def _add_rare_words(scored: DataFrame, grams: DataFrame, tokens: int, distinct:
     rows = scored.withColumn("row", F.monotonically_increasing_id())
     rare = rows.select("row", F.explode("rare").alias("gram"))
     total = tokens + 0.5 * (distinct + 1)
-    counted = rare.join(grams.where("is_word").select("gram", "n"), "gram", "left")
+    counted = rare.join(grams.where(IS_WORD).select("gram", "n"), "gram", "left")
     added = counted.groupBy("row").agg(
         F.count("n").alias("more_known"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / total)).alias("more_score"),

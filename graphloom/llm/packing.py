@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,32 +29,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from graphloom.llm.words import KnownWords
 from graphloom.runtime import Workspace
 
 SHARD_PIECES = 50_000
-CACHED_WORDS = 1 << 19
-LONGEST_CACHED = 100
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 class WordEncoder:
-    """Token ids of a text as little-endian 32-bit integers, word by word.
-
-    For tokenizers whose words never cross a space: the ids of a text are then
-    those of its space-separated parts, and common parts are encoded once."""
+    """Token ids of a text as little-endian 32-bit integers, each distinct word encoded once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.cached = lru_cache(CACHED_WORDS)(self.encode_part)
+        self.parts = KnownWords(self.encode_part)
 
     def encode_part(self, part: str) -> bytes:
-        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        parts = (text or "").split(" ")
-        if max(map(len, parts)) <= LONGEST_CACHED:
-            return b"".join(map(self.cached, parts))
-        return b"".join((self.cached if len(p) <= LONGEST_CACHED else self.encode_part)(p) for p in parts)
+        return b"".join(self.parts.results(text))
 
 
 @lru_cache(2)

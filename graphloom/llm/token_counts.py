@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1 << 19
-LONGEST_CACHED = 100
+from graphloom.llm.words import KnownWords
 
 
 class TokenCounter:
@@ -44,14 +43,11 @@ class TokenCounter:
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         special = [t["content"] for t in config["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.cached = lru_cache(CACHED_WORDS)(self.count_part)
+        self.parts = KnownWords(self.count_part)
 
     def count(self, text: str | None) -> int:
         """Tokens of a whole text."""
-        parts = (text or "").split(" ")
-        if max(map(len, parts)) <= LONGEST_CACHED:
-            return sum(map(self.cached, parts))
-        return sum((self.cached if len(p) <= LONGEST_CACHED else self.count_part)(p) for p in parts)
+        return sum(self.parts.results(text))
 
     def count_part(self, part: str) -> int:
         """Tokens of a piece of text that no word crosses."""
