@@ -33,6 +33,7 @@ from graphloom.llm.words import KnownWords
 from graphloom.runtime import Workspace
 
 SHARD_PIECES = 50_000
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -42,9 +43,16 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.parts = KnownWords(self.encode_part)
+        steps = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(LETTERS))
+        self.plain = [word for word, _ in steps] == [LETTERS]
 
     def encode_part(self, part: str) -> bytes:
-        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        if self.plain and part.isascii() and part.isalpha() and part.islower():
+            # One word that the tokenizer's first steps leave as it is.
+            ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(self.parts.results(text))

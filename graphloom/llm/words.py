@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import TypeVar
 
 T = TypeVar("T")
-CACHED_WORDS = 1 << 19
-LONGEST_CACHED = 100
+KEPT_WORDS = 1 << 20
+LONGEST_KEPT = 60
 # Signs that are tokens apart from a letter or digit before them.  An apostrophe may
 # belong to a contraction, and "<" may begin a special token.
 CLOSING = "".join(c for c in string.punctuation if c not in "'<")
@@ -31,20 +30,22 @@ def word_and_signs(part: str) -> tuple[str, str] | None:
     return None
 
 
-class KnownWords:
+class KnownWords(dict):
     """Applies ``work`` to the parts of a text between spaces.  Results are added up, so
     ``work`` must give for a part what it gives for the part's pieces together."""
 
     def __init__(self, work: Callable[[str], T]):
+        super().__init__()
         self.work = work
-        self.known = lru_cache(CACHED_WORDS)(self._part)
 
-    def _part(self, part: str) -> T:
+    def __missing__(self, part: str) -> T:
         split = word_and_signs(part)
-        return self.work(part) if split is None else self.known(split[0]) + self.known(split[1])
+        result = self.work(part) if split is None else self[split[0]] + self[split[1]]
+        if len(part) <= LONGEST_KEPT:
+            self[part] = result
+        return result
 
     def results(self, text: str | None) -> Iterator[T]:
-        parts = (text or "").split(" ")
-        if max(map(len, parts)) <= LONGEST_CACHED:
-            return map(self.known, parts)
-        return ((self.known if len(p) <= LONGEST_CACHED else self.work)(p) for p in parts)
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return map(self.__getitem__, (text or "").split(" "))
