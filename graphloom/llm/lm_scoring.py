@@ -42,7 +42,7 @@ LEVELS = 40
 END = b"\n"  # white space, so no word can be equal to it
 PORTION = 1 << 20
 # Most frequent words whose exact counts are sent to every worker.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 BIGRAM_WEIGHT = 0.6
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MASK = (1 << 64) - 1
@@ -218,10 +218,17 @@ def _filter_rows(part: DataFrame, rows: int, first: int) -> np.ndarray:
 def _frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted numbers and exact counts of the most frequent words, ``FREQUENT_WORDS`` at
     most; the counts of all others are joined."""
-    top = words.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).select("gram", "n").toPandas()
-    gram = top["gram"].to_numpy(np.int64).view(np.uint64)
+    # At most a few hundred steps of counts, however large the corpus.
+    step = F.floor(8 * F.log2("n"))
+    sizes = sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True)
+    taken = np.cumsum([r["count"] for r in sizes]) <= FREQUENT_WORDS
+    if not taken.any():
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    least = [r["step"] for r, kept in zip(sizes, taken) if kept][-1]
+    top = words.where(step >= least).select("gram", "n").toArrow()
+    gram = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(gram)
-    return gram[order], top["n"].to_numpy(np.int64)[order]
+    return gram[order], top["n"].to_numpy()[order]
 
 
 def _levels(texts: Texts, before: list, bits: np.ndarray, segments: int, first: int) -> np.ndarray:
