@@ -28,7 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -181,13 +181,10 @@ def _expected_counts(model: PieceModel):
     return share_out
 
 
-def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """All columns of ``documents`` with ``lang_pred`` and ``lang_score`` (0 to 1, the
-    share of the best language in the total probability)."""
+def language_of(documents: DataFrame, model: PieceModel) -> Column:
+    """struct(lang_pred, lang_score) of the column ``text``."""
     # Pieces x languages: a size that the vocabulary bounds.
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (model.pieces, model.log_probs, model.languages)
-    )
+    shared = documents.sparkSession.sparkContext.broadcast((model.pieces, model.log_probs, model.languages))
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -195,9 +192,21 @@ def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([local.predict(t) for t in texts], columns=["lang_pred", "lang_score"])
 
+    return predict(documents["text"])
+
+
+def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """All columns of ``documents`` with ``lang_pred`` and ``lang_score`` (0 to 1, the
+    share of the best language in the total probability), which replace columns of
+    these names."""
     found = "__language"
-    return documents.withColumn(found, predict("text")).select(
-        *[documents[c] for c in documents.columns if c not in ("lang_pred", "lang_score")],
-        F.col(found + ".lang_pred").alias("lang_pred"),
-        F.col(found + ".lang_score").alias("lang_score"),
-    )
+    kept = [c for c in documents.columns if c not in ("lang_pred", "lang_score")]
+    return documents.withColumn(found, language_of(documents, model)).select(*kept, found + ".*")
+
+
+def keep_identified(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """``documents`` without those whose language can't be told.  A model without
+    languages tells nothing apart, so then only texts without a letter go."""
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.where(language_of(documents, model)["lang_pred"] != UNDETERMINED)

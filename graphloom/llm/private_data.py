@@ -174,7 +174,7 @@ def find_private_data(documents: DataFrame, tagger: Tagger | None = None) -> Dat
             yield pd.DataFrame({"base": _structs(base), "spans": _structs(both)})
 
     new = "__private"
-    kept = [documents[c] for c in documents.columns if c not in ("pattern_spans", "private_spans")]
+    kept = [c for c in documents.columns if c not in ("pattern_spans", "private_spans")]
     return documents.withColumn(new, find("text")).select(
         *kept, F.col(new + ".base").alias("pattern_spans"), F.col(new + ".spans").alias("private_spans")
     )
