@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -37,7 +37,7 @@ WORD_START = "▁"
 UNDETERMINED = "und"
 # Longest part of a word scored at once; longer runs of letters are scored part by part.
 LONGEST_WORD = 40
-CACHED_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 19
 SMOOTHING = 0.1
 
 
@@ -54,6 +54,20 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+class KnownScores(dict):
+    """Scores of the words met so far; very long ones are not kept."""
+
+    def __init__(self, score: Callable[[str], tuple[float, ...]]):
+        super().__init__()
+        self.score = score
+
+    def __missing__(self, word: str) -> tuple[float, ...]:
+        found = self.score(word)
+        if len(word) <= LONGEST_WORD:
+            self[word] = found
+        return found
+
+
 class PieceModel:
     """Log probabilities of pieces, one column per language.  The last row stands for a
     letter that is no piece of the vocabulary."""
@@ -61,19 +75,22 @@ class PieceModel:
     def __init__(self, pieces: dict[str, int], log_probs: np.ndarray, languages: list[str]):
         self.pieces, self.log_probs, self.languages = pieces, log_probs, languages
         self.probs = np.exp(log_probs.astype(np.float64)).T.tolist()
-        self.longest = max(map(len, pieces), default=1)
-        self.word_scores = lru_cache(CACHED_WORDS)(self.score_word)
+        # Every beginning of a piece, so that a search can stop where no piece goes on.
+        self.beginnings = dict.fromkeys((p[:n] for p in pieces for n in range(1, len(p))), -1) | pieces
+        self.known = KnownScores(self.score_word)
 
     def arcs(self, word: str) -> list[tuple[int, int, int]]:
         """(start, end, piece number) of every piece found in a marked word."""
-        found, unknown, number = [], len(self.pieces), self.pieces.get
-        for start in range(len(word)):
-            for end in range(start + 1, min(len(word), start + self.longest) + 1):
+        found, unknown, number, size = [], len(self.pieces), self.beginnings.get, len(word)
+        for start in range(size):
+            end = start + 1
+            piece = number(word[start:end])
+            found.append((start, end, unknown if piece is None or piece < 0 else piece))
+            while piece is not None and end < size:
+                end += 1
                 piece = number(word[start:end])
-                if piece is not None:
+                if piece is not None and piece >= 0:
                     found.append((start, end, piece))
-                elif end == start + 1:
-                    found.append((start, end, unknown))
         return found
 
     @staticmethod
@@ -113,8 +130,9 @@ class PieceModel:
         words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        short = max(map(len, words)) <= LONGEST_WORD
-        scores = map(self.word_scores if short else self.score_word, words)
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        scores = map(self.known.__getitem__, words)
         n = len(self.languages)
         total = np.fromiter(chain.from_iterable(scores), float, len(words) * n).reshape(-1, n).sum(axis=0)
         best = int(total.argmax())
