@@ -35,12 +35,12 @@ from pyspark.sql import functions as F
 from graphloom.runtime import Workspace
 
 SEGMENT_BYTES = 1 << 18
-FILTER_BYTES = 1 << 26
+FILTER_BYTES = 1 << 27
 BITS_PER_ENTRY = 10
 PROBES = 4
 LEVELS = 40
 END = b"\n"  # white space, so no word can be equal to it
-PORTION = 1 << 20
+PORTION = 1 << 21
 # Most frequent words whose exact counts are sent to every worker.
 FREQUENT_WORDS = 1 << 18
 BIGRAM_WEIGHT = 0.6
@@ -100,19 +100,19 @@ def estimated_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 0.75 * np.exp2(levels) - 0.5 * (levels > 1) + -0.5 * (levels == 1), 0.0)
 
 
-def probe_bits(grams: np.ndarray, level: int) -> list[np.ndarray]:
-    """The bits within its segment that an n-gram sets at a level."""
+def probe_bits(grams: np.ndarray, level: int, size: int) -> list[np.ndarray]:
+    """The bits within its segment of ``size`` bytes, a power of two, that an n-gram sets at a level."""
     a = mix(grams ^ np.uint64((level + 1) * int(ODD) & MASK))
     step = (a >> np.uint64(32)) | np.uint64(1)
-    return [((a + np.uint64(i) * step) & np.uint64(SEGMENT_BYTES * 8 - 1)).astype(np.int64) for i in range(PROBES)]
+    return [((a + np.uint64(i) * step) & np.uint64(size * 8 - 1)).astype(np.int64) for i in range(PROBES)]
 
 
-def build_segment(grams: np.ndarray, counts: np.ndarray) -> bytes:
+def build_segment(grams: np.ndarray, counts: np.ndarray, size: int = SEGMENT_BYTES) -> bytes:
     """Filter bits of one segment's n-grams."""
-    bits = np.zeros(SEGMENT_BYTES * 8, dtype=bool)
+    bits = np.zeros(size * 8, dtype=bool)
     levels = levels_of(counts)
     for level in range(int(levels.max(initial=0))):
-        for probe in probe_bits(grams[levels > level], level):
+        for probe in probe_bits(grams[levels > level], level, size):
             bits[probe] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -123,12 +123,14 @@ def read_levels(grams: np.ndarray, segments: np.ndarray, bits: np.ndarray, first
     row = (grams % np.uint64(segments)).astype(np.int64) - first
     levels = np.zeros(len(grams), dtype=np.uint8)
     asked = np.flatnonzero((row >= 0) & (row < len(bits)))
+    flat, size = bits.reshape(-1), bits.shape[1]
     for level in range(LEVELS):
         if not len(asked):
             break
         hit = np.ones(len(asked), dtype=bool)
-        for probe in probe_bits(grams[asked], level):
-            hit &= (bits[row[asked], probe >> 3] >> (probe & 7).astype(np.uint8)) & 1 == 1
+        segment = row[asked] * size
+        for probe in probe_bits(grams[asked], level, size):
+            hit &= (flat.take(segment + (probe >> 3)) >> (probe & 7).astype(np.uint8)) & 1 == 1
         asked = asked[hit]
         levels[asked] += 1
     return levels
@@ -163,7 +165,11 @@ def _segment_number(segments: int) -> F.Column:
 
 
 def score_documents(
-    documents: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES, workspace: Workspace | None = None
+    documents: DataFrame,
+    training: DataFrame,
+    filter_bytes: int = FILTER_BYTES,
+    segment_bytes: int = SEGMENT_BYTES,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Score every whole text of ``documents`` by a model of the texts of ``training``.
 
@@ -180,10 +186,10 @@ def score_documents(
         F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0)).alias("entries"),
     ).first()
     tokens, distinct = int(sizes["tokens"]), int(sizes["words"])
-    segments = max(1, math.ceil(int(sizes["entries"]) * BITS_PER_ENTRY / (8 * SEGMENT_BYTES)))
+    segments = max(1, math.ceil(int(sizes["entries"]) * BITS_PER_ENTRY / (8 * segment_bytes)))
 
     def build(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        bits = build_segment(pdf["gram"].to_numpy(np.int64).view(np.uint64), pdf["n"].to_numpy())
+        bits = build_segment(pdf["gram"].to_numpy(np.int64).view(np.uint64), pdf["n"].to_numpy(), segment_bytes)
         return pd.DataFrame({"segment": [key[0]], "bits": [bits]})
 
     filters = ws.materialize(
@@ -193,12 +199,12 @@ def score_documents(
         "filters",
     )
     known = spark.sparkContext.broadcast(_frequent_words(grams.where(IS_WORD)))
-    at_once = max(1, filter_bytes // SEGMENT_BYTES)
+    at_once = max(1, filter_bytes // segment_bytes)
     # One byte per n-gram found so far: the words' levels, then the bigrams'.
     state = documents.select("doc_id", "text", F.lit(None).cast("binary").alias("levels"))
     for first in range(0, segments, at_once):
         part = filters.where(F.col("segment").between(first, first + at_once - 1))
-        bits = spark.sparkContext.broadcast(_filter_rows(part, min(at_once, segments - first), first))
+        bits = spark.sparkContext.broadcast(_filter_rows(part, min(at_once, segments - first), first, segment_bytes))
         if first + at_once < segments:
             state = ws.materialize(_look_up(state, bits, segments, first), "levels")
     scored = ws.materialize(
@@ -207,9 +213,9 @@ def score_documents(
     return _add_rare_words(scored, grams, tokens, distinct)
 
 
-def _filter_rows(part: DataFrame, rows: int, first: int) -> np.ndarray:
+def _filter_rows(part: DataFrame, rows: int, first: int, size: int) -> np.ndarray:
     """The filter segments of one pass as a matrix; its size is bounded by the caller."""
-    bits = np.zeros((rows, SEGMENT_BYTES), dtype=np.uint8)
+    bits = np.zeros((rows, size), dtype=np.uint8)
     for row in part.toLocalIterator():
         bits[row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
@@ -234,7 +240,15 @@ def _frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _levels(texts: Texts, before: list, bits: np.ndarray, segments: int, first: int) -> np.ndarray:
     """Levels of all words (first row) and of the pairs they end (second row), as far as
     known after this pass."""
-    levels = np.stack([read_levels(grams, segments, bits, first) for grams in (texts.words, texts.pairs)])
+    # Words repeat, and common ones have many levels to ask for: ask once for each.
+    distinct = np.unique(texts.words.view(np.int64))
+    of_words = read_levels(distinct.view(np.uint64), segments, bits, first)
+    levels = np.stack(
+        [
+            of_words[np.searchsorted(distinct, texts.words.view(np.int64))],
+            read_levels(texts.pairs, segments, bits, first),
+        ]
+    )
     if before[0] is not None:
         levels += np.concatenate([np.frombuffer(b, dtype=np.uint8).reshape(2, -1) for b in before], axis=1)
     return levels
