@@ -37,7 +37,7 @@ WORD_START = "▁"
 UNDETERMINED = "und"
 # Longest part of a word scored at once; longer runs of letters are scored part by part.
 LONGEST_WORD = 40
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 SMOOTHING = 0.1
 
 
