@@ -22,7 +22,7 @@ iterated joins, so no candidate list is ever capped or gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions.ordering import seed_priority
@@ -35,6 +35,8 @@ DEFAULT_MIN_DEGREE = 3
 DEFAULT_MAX_ARRAY = 1000
 # Candidate pairs up to which all cliques are grown up front in one batch.
 DEFAULT_EAGER_LIMIT = 2_000_000
+# Rounds after which the candidate arcs of settled seeds are left out for good.
+TRIM_ROUNDS = 8
 
 
 def candidates(
@@ -167,13 +169,13 @@ def _grow_in_arrays(arcs: DataFrame, cn: DataFrame, deg: DataFrame) -> DataFrame
 
 
 def _grow_by_rounds(
-    arcs: DataFrame, cn: DataFrame, n_pairs: int, ws: Workspace, max_rounds: int
+    arcs: DataFrame, cn: DataFrame, n_pairs: int, ws: Workspace
 ) -> DataFrame:
     """Cliques ``(a, b, chosen)`` for pairs with long candidate lists, one member per round."""
     links = arcs.select(F.col("src").alias("neighbor"), F.col("dst").alias("pick"))
     cand = ws.materialize(cn, "grow-candidates")
     picked: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         pick = cand.groupBy("a", "b").agg(F.min("neighbor").alias("pick"))
         pick = ws.materialize(pick, "grow-pick")
         if pick.isEmpty():
@@ -188,8 +190,6 @@ def _grow_by_rounds(
         nxt = ws.materialize(nxt, "grow-candidates")
         ws.drop(cand)
         cand = nxt
-    else:
-        raise RuntimeError(f"clique growth did not finish within {max_rounds} rounds")
     if not picked:
         return cn.limit(0).select("a", "b", _empty_like("a").alias("chosen"))
     members = picked[0]
@@ -204,7 +204,6 @@ def grow_cliques(
     deg: DataFrame | None = None,
     max_array: int = DEFAULT_MAX_ARRAY,
     workspace: Workspace | None = None,
-    max_rounds: int = 100_000,
 ) -> DataFrame:
     """``(a, b, members, size)``: the greedy maximal clique grown from each pair.
 
@@ -222,7 +221,7 @@ def grow_cliques(
         cn_small = cn.join(maybe_broadcast(large, n_large, 32), ["a", "b"], "left_anti")
         cn_large = cn.join(maybe_broadcast(large, n_large, 32), ["a", "b"], "left_semi")
         grown = _grow_in_arrays(arcs, cn_small, deg).unionByName(
-            _grow_by_rounds(arcs, cn_large, n_large, ws, max_rounds)
+            _grow_by_rounds(arcs, cn_large, n_large, ws)
         )
     else:
         grown = _grow_in_arrays(arcs, cn, deg)
@@ -235,7 +234,6 @@ def rough_cores(
     arcs: DataFrame,
     min_degree: int = DEFAULT_MIN_DEGREE,
     tie_break: str = "id",
-    max_rounds: int = 200,
     max_array: int = DEFAULT_MAX_ARRAY,
     workspace: Workspace | None = None,
     eager_limit: int = DEFAULT_EAGER_LIMIT,
@@ -243,7 +241,11 @@ def rough_cores(
     """``(core_id, members, size)``: the greedy, possibly overlapping clique cores.
 
     ``core_id`` is the partner B of the seed A whose clique formed the core.
-    Raises if the rounds have not settled after ``max_rounds``.
+
+    The rounds always end: every round settles at least the earliest seed whose
+    claims still moved, and all seeds before it.  Settled seeds keep their
+    proposals and claims and take no further part, so late rounds only work on
+    what is left.
 
     Cliques depend only on the pair, not on claims.  When there are at most
     ``eager_limit`` candidate pairs, all their cliques are grown in one batch
@@ -259,80 +261,79 @@ def rough_cores(
     options = ws.materialize(
         candidate_arcs(cand, arcs).where(F.col("pa") < F.col("pb")), "candidate-arcs"
     )
-    claim_type = cand.schema["priority"].dataType
-    claims = spark.createDataFrame([], f"id {cand.schema['id'].dataType.simpleString()}, claimed_at {claim_type.simpleString()}")
-    cliques = None
+    id_type = cand.schema["id"].dataType.simpleString()
+    priority = cand.schema["priority"].dataType
+    claims = spark.createDataFrame([], f"id {id_type}, claimed_at {priority.simpleString()}")
+    proposals = spark.createDataFrame([], f"a {id_type}, pa {priority.simpleString()}, b {id_type}")
+    cliques = spark.createDataFrame([], f"a {id_type}, b {id_type}, members array<{id_type}>")
     eager = options.count() <= eager_limit
     if eager:
         cliques = ws.materialize(
             grow_cliques(arcs, options.select("a", "b"), deg, max_array, ws).select("a", "b", "members"),
             "cliques",
         )
-    proposals = None
-    superseded = None
-    for _ in range(max_rounds):
-        free_seed = (
-            cand.select(F.col("id").alias("a"), F.col("priority").alias("pa"))
-            .join(claims.withColumnRenamed("id", "a"), "a", "left")
-            .where(F.col("claimed_at").isNull() | (F.col("claimed_at") >= F.col("pa")))
-            .select("a")
-        )
+    settled = None
+    rounds = 0
+    while True:
+        rounds += 1
+        # Proposals of seeds that no earlier seed has claimed, to partners that none has.
         open_options = (
-            options.join(free_seed, "a", "left_semi")
+            options.join(claims.withColumnRenamed("id", "a"), "a", "left")
+            .where(F.col("claimed_at").isNull() | (F.col("claimed_at") >= F.col("pa")))
+            .drop("claimed_at")
             .join(claims.withColumnRenamed("id", "b"), "b", "left")
             .where(F.col("claimed_at").isNull() | (F.col("claimed_at") >= F.col("pa")))
         )
-        if proposals is not None:
-            proposals.unpersist()
-        # Small per-round table: cached, while the loop-carried claims are
-        # written out each round to keep the plan shallow.
-        proposals = (
-            open_options.groupBy("a", "pa").agg(F.min(F.struct("pb", "b")).alias("best")).select(
-                "a", "pa", F.col("best.b").alias("b")
-            )
-        ).persist()
-        # Eagerly grown cliques already cover every candidate pair, so only
-        # the lazy mode looks for pairs proposed for the first time.
-        new_pairs = proposals.select("a", "b")
-        if cliques is not None:
-            new_pairs = new_pairs.join(cliques.select("a", "b"), ["a", "b"], "left_anti")
-        if not eager and not new_pairs.isEmpty():
-            grown = grow_cliques(arcs, new_pairs, deg, max_array, ws).select("a", "b", "members")
-            merged = grown if cliques is None else cliques.unionByName(grown)
-            merged = ws.materialize(merged, "cliques")
-            ws.drop(cliques)
-            cliques = merged
-        if cliques is None:
-            break
-        cores = proposals.join(cliques, ["a", "b"])
+        made = (
+            open_options.groupBy("a", "pa")
+            .agg(F.min(F.struct("pb", "b")).alias("best"))
+            .select("a", "pa", F.col("best.b").alias("b"))
+        )
+        current = ws.materialize(made.unionByName(proposals.where(_settled("pa", settled))), "proposals")
+        ws.drop(proposals)
+        proposals = current
+        if not eager:
+            new_pairs = proposals.select("a", "b").join(cliques.select("a", "b"), ["a", "b"], "left_anti")
+            if not new_pairs.isEmpty():
+                grown = grow_cliques(arcs, new_pairs, deg, max_array, ws).select("a", "b", "members")
+                merged = ws.materialize(cliques.unionByName(grown), "cliques")
+                ws.drop(cliques)
+                cliques = merged
+        moving = proposals.where(~_settled("pa", settled)).join(cliques, ["a", "b"])
         new_claims = ws.materialize(
-            cores.select(F.explode("members").alias("id"), "pa")
+            moving.select(F.explode("members").alias("id"), F.col("pa").alias("claimed_at"))
+            .unionByName(claims.where(_settled("claimed_at", settled)))
             .groupBy("id")
-            .agg(F.min("pa").alias("claimed_at")),
+            .agg(F.min("claimed_at").alias("claimed_at")),
             "claims",
         )
-        changed = (
+        # The earliest claim that this round changed; seeds up to it will propose the same again.
+        earliest = (
             new_claims.withColumnRenamed("claimed_at", "now")
             .join(claims.withColumnRenamed("claimed_at", "before"), "id", "full")
             .where(~F.col("now").eqNullSafe(F.col("before")))
-            .limit(1)
-            .count()
+            .agg(F.min(F.least("now", "before")).alias("p"))
+            .first()["p"]
         )
-        # The claims of the round before stay until the next round: the cached
-        # proposals were computed from them.
-        ws.drop(superseded)
-        superseded, claims = claims, new_claims
-        if not changed:
+        ws.drop(claims)
+        claims = new_claims
+        if earliest is None:
             break
-    else:
-        raise RuntimeError(f"rough cores did not settle within {max_rounds} rounds")
-    if cliques is None:
-        return spark.createDataFrame(
-            [], f"core_id {cand.schema['id'].dataType.simpleString()}, members array<{cand.schema['id'].dataType.simpleString()}>, size bigint"
+        settled = F.struct(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(priority.fields, earliest)]
         )
-    return proposals.join(cliques, ["a", "b"]).select(
-        F.col("b").alias("core_id"), "members", F.size("members").cast("bigint").alias("size")
-    )
+        left = options.where(F.col("pa") > settled)
+        if rounds % TRIM_ROUNDS == 0:
+            left = ws.materialize(left, "candidate-arcs")
+            ws.drop(options)
+        options = left
+    out = ws.materialize(proposals.join(cliques, ["a", "b"]), "cores")
+    return out.select(F.col("b").alias("core_id"), "members", F.size("members").cast("bigint").alias("size"))
+
+
+def _settled(column: str, settled: Column | None) -> Column:
+    """Whether a priority is among the settled ones; none is before the first round ends."""
+    return F.lit(False) if settled is None else F.col(column) <= settled
 
 
 def core_memberships(cores: DataFrame) -> DataFrame:

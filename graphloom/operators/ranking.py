@@ -2,24 +2,22 @@
 
 A window ``ORDER BY`` with no partition would pull every row into one task.
 Instead the rows are range-partitioned on the order and sorted within each
-partition; each partition numbers its own rows in one Arrow-batched pass, and
-the per-partition row counts (one small number per partition) become offsets.
+partition, where Spark's increasing ids number them; the row counts of the
+partitions before (one small number per partition) are added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from graphloom.runtime import Workspace
 
-_PID = "__rank_partition"
-_LOCAL = "__rank_local"
+_NUMBER = "__rank_number"
+_PART = "__rank_partition"
+_BEFORE = "__rank_before"
+# An increasing id holds the partition above this many bits and the row's place below them.
+_PLACE_BITS = 33
 
 
 def consecutive_rank(
@@ -32,35 +30,25 @@ def consecutive_rank(
     spark = df.sparkSession
     ws = workspace or Workspace(spark, "rank")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = (
+    numbered = ws.materialize(
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_NUMBER, F.monotonically_increasing_id()),
+        "ranked",
+    ).withColumn(_PART, F.shiftright(_NUMBER, _PLACE_BITS))
+    # One row per partition: small enough for a window in one task and a broadcast.
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        numbered.groupBy(_PART)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(_PART, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(_BEFORE))
+    )
+    place = F.col(_NUMBER).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return (
+        numbered.join(F.broadcast(before), _PART)
+        .withColumn(name, (F.col(_BEFORE) + place + 1).cast("bigint"))
+        .drop(_PART, _NUMBER, _BEFORE)
     )
-    schema = StructType([*parted.schema.fields, StructField(_LOCAL, LongType(), nullable=False)])
-    local = _LOCAL
-
-    # Defined inline so that it ships to the Python workers by value.
-    def number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start = 0
-        for pdf in batches:
-            pdf[local] = np.arange(start, start + len(pdf), dtype=np.int64)
-            start += len(pdf)
-            yield pdf
-
-    numbered = ws.materialize(parted.mapInPandas(number_rows, schema), "ranked")
-    counts = numbered.groupBy(_PID).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r[_PID]):
-        offsets[row[_PID]] = running
-        running += row["count"]
-    if not offsets:
-        return numbered.drop(_PID, _LOCAL).withColumn(name, F.lit(None).cast("bigint"))
-    offset_of = F.create_map(*[F.lit(x) for pid, off in offsets.items() for x in (pid, off)])
-    return numbered.withColumn(
-        name, (offset_of[F.col(_PID)] + F.col(_LOCAL) + 1).cast("bigint")
-    ).drop(_PID, _LOCAL)
 
 
 def average_rank(

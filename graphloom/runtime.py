@@ -11,6 +11,7 @@ then stay accurate for join planning.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for iterative jobs"
             )
@@ -93,12 +94,13 @@ class RoundChain:
     aggregate joined back onto the rows it came from), so a lineage of cached
     rounds would grow geometrically in plan size.  Writing every round keeps
     each plan one round deep and lets a lost executor replay a single round.
-    The previous round stays (small tables cached from it may still need to
-    recompute); older rounds are deleted."""
+    The two rounds before the current one stay, because the stop rule's cached
+    reference is a minimum over both and may have to be computed again when an
+    executor is lost; older rounds are deleted."""
 
     def __init__(self, ws: Workspace, tag: str, start: DataFrame):
         self.ws, self.tag = ws, tag
-        self.previous: DataFrame | None = None
+        self.superseded: list[DataFrame] = []
         self.current = start
 
     def advance(self, df: DataFrame, count: bool = True) -> tuple[DataFrame, int | None]:
@@ -107,8 +109,10 @@ class RoundChain:
         aggregates and save the extra job)."""
         out = self.ws.materialize(df, self.tag)
         n = out.count() if count else None
-        self.ws.drop(self.previous)
-        self.previous, self.current = self.current, out
+        self.superseded.append(self.current)
+        self.current = out
+        while len(self.superseded) > 2:
+            self.ws.drop(self.superseded.pop(0))
         return out, n
 
 

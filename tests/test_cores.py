@@ -84,9 +84,10 @@ def test_common_neighbors_ignore_self_loops(spark):
     assert got == [(1, 2, 3)]
 
 
-def test_seeding_rounds_cap_raises(spark):
-    # A ladder of equal degrees settles slowly when ties go by id.
-    edges = [(2 * i, 2 * i + 1) for i in range(40)] + [(i, i + 2) for i in range(78)]
-    a = symmetrize(spark.createDataFrame(edges, "src bigint, dst bigint"))
-    with pytest.raises(RuntimeError):
-        cores.rough_cores(a, max_rounds=2)
+@pytest.mark.parametrize("eager_limit", [cores.DEFAULT_EAGER_LIMIT, 0])
+def test_ladder_settles_one_seed_at_a_time(spark, eager_limit):
+    """Equal degrees with ties by id: each seed has to wait for the one before it."""
+    n = 14 if eager_limit else 9
+    edges = [(i, j) for i in range(n) for j in (i + 1, i + 2) if j < n]
+    got = core_dict(cores.rough_cores(arcs_of(spark, edges), eager_limit=eager_limit))
+    assert got == models.rough_cores(arc_list(spark, edges))
