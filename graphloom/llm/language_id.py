@@ -22,9 +22,9 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,10 @@ WORD_START = "▁"
 UNDETERMINED = "und"
 # Longest part of a word scored at once; longer runs of letters are scored part by part.
 LONGEST_WORD = 40
+# Words whose scores a worker keeps, and the letters in them.
 KNOWN_WORDS = 1 << 20
+KNOWN_LETTERS = 1 << 25
+PARTS_AT_ONCE = 4096
 SMOOTHING = 0.1
 
 
@@ -54,18 +57,12 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-class KnownScores(dict):
-    """Scores of the words met so far; very long ones are not kept."""
+class WordNumbers(dict):
+    """Number of each word met so far; a new word gets the next one."""
 
-    def __init__(self, score: Callable[[str], tuple[float, ...]]):
-        super().__init__()
-        self.score = score
-
-    def __missing__(self, word: str) -> tuple[float, ...]:
-        found = self.score(word)
-        if len(word) <= LONGEST_WORD:
-            self[word] = found
-        return found
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class PieceModel:
@@ -74,67 +71,105 @@ class PieceModel:
 
     def __init__(self, pieces: dict[str, int], log_probs: np.ndarray, languages: list[str]):
         self.pieces, self.log_probs, self.languages = pieces, log_probs, languages
-        self.probs = np.exp(log_probs.astype(np.float64)).T.tolist()
-        # Every beginning of a piece, so that a search can stop where no piece goes on.
-        self.beginnings = dict.fromkeys((p[:n] for p in pieces for n in range(1, len(p))), -1) | pieces
-        self.known = KnownScores(self.score_word)
-
-    def arcs(self, word: str) -> list[tuple[int, int, int]]:
-        """(start, end, piece number) of every piece found in a marked word."""
-        found, unknown, number, size = [], len(self.pieces), self.beginnings.get, len(word)
-        for start in range(size):
-            end = start + 1
-            piece = number(word[start:end])
-            found.append((start, end, unknown if piece is None or piece < 0 else piece))
-            while piece is not None and end < size:
-                end += 1
-                piece = number(word[start:end])
-                if piece is not None and piece >= 0:
-                    found.append((start, end, piece))
-        return found
+        self.probs = np.exp(log_probs.astype(np.float64))
+        # Every beginning of a piece is a node; a step leads from a node and a letter to the next node.
+        nodes = {"": 0} | {p[:n]: 0 for p in pieces for n in range(1, len(p) + 1)}
+        nodes = {beginning: i for i, beginning in enumerate(nodes)}
+        steps = sorted((nodes[b[:-1]] << 21 | ord(b[-1]), i, pieces.get(b, -1)) for b, i in nodes.items() if b)
+        self.steps, self.next_node, self.piece_of_step = np.array([*steps, (1 << 62, 0, -1)], dtype=np.int64).T.copy()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the scores of the words met so far."""
+        self.known, self.letters = WordNumbers(), 0
+        self.scores = np.empty((0, len(self.languages)))
+
+    def arcs(self, parts: list[str]) -> np.ndarray:
+        """Rows part, start, end and piece number of every piece found in the parts, by start."""
+        width = max(map(len, parts)) + 1
+        letters = np.frombuffer("".join(p.ljust(width, "\0") for p in parts).encode("utf-32-le"), "<u4")
+        letters = letters.astype(np.int64).reshape(-1, width)
+        part, start = np.nonzero(letters)
+        end, node, found = start, np.zeros_like(start), []
+        while len(part):
+            wanted = node << 21 | letters[part, end]
+            step = np.searchsorted(self.steps, wanted)
+            known = self.steps[step] == wanted
+            piece = np.where(known, self.piece_of_step[step], -1)
+            end = end + 1
+            if not found:
+                piece[piece < 0] = len(self.pieces)
+            hit = piece >= 0
+            found.append(np.stack([part[hit], start[hit], end[hit], piece[hit]]))
+            part, start, end, node = part[known], start[known], end[known], self.next_node[step[known]]
+        arcs = np.concatenate(found, axis=1)
+        return arcs[:, np.argsort(arcs[1], kind="stable")]
 
     @staticmethod
-    def forward(arcs: list[tuple[int, int, int]], size: int, probs: list[float]) -> list[float]:
-        """Probability of each beginning of a word, summed over all its segmentations."""
-        alpha = [1.0] + [0.0] * size
-        for start, end, piece in arcs:
-            alpha[end] += alpha[start] * probs[piece]
+    def forward(part: np.ndarray, start: np.ndarray, end: np.ndarray, probs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Probability of each beginning of each part, summed over all its segmentations.
+        The pieces come in the order of ``start``."""
+        alpha = np.zeros((len(sizes), sizes.max() + 1, probs.shape[1]))
+        alpha[:, 0] = 1.0
+        edges = np.searchsorted(start, np.arange(sizes.max() + 1))
+        # Pieces with one start have different ends in a part, so no cell is met twice.
+        for at, (a, b) in enumerate(zip(edges, edges[1:])):
+            alpha[part[a:b], end[a:b]] += alpha[part[a:b], at] * probs[a:b]
         return alpha
 
-    def parts(self, word: str) -> Iterator[str]:
-        for i in range(0, len(word), LONGEST_WORD):
-            yield (WORD_START if i == 0 else "") + word[i : i + LONGEST_WORD]
-
-    def score_word(self, word: str) -> tuple[float, ...]:
-        """Log probability of a word in each language."""
-        total = [0.0] * len(self.languages)
-        for part in self.parts(word):
-            arcs = self.arcs(part)
-            for language, probs in enumerate(self.probs):
-                total[language] += math.log(self.forward(arcs, len(part), probs)[-1])
-        return tuple(total)
-
-    def expected(self, word: str, language: int, count: float, totals: np.ndarray) -> None:
-        """Share a word's count among its pieces, by the probability of the segmentations."""
-        probs = self.probs[language]
-        for part in self.parts(word):
-            arcs = self.arcs(part)
-            alpha = self.forward(arcs, len(part), probs)
-            beta = [0.0] * len(part) + [1.0]
-            for start, end, piece in reversed(arcs):
-                beta[start] += beta[end] * probs[piece]
-            for start, end, piece in arcs:
-                totals[piece] += count * alpha[start] * probs[piece] * beta[end] / alpha[-1]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        words = words_of(text)
-        if not words or not self.languages:
+    @staticmethod
+    def parts(words: Iterable[str]) -> Iterator[tuple[np.ndarray, list[str], np.ndarray]]:
+        """Parts of the words, many at a time: (number of the word, part, length)."""
+        every = (
+            (i, (WORD_START if a == 0 else "") + word[a : a + LONGEST_WORD])
+            for i, word in enumerate(words)
+            for a in range(0, len(word), LONGEST_WORD)
+        )
+        while some := list(islice(every, PARTS_AT_ONCE)):
+            owner, parts = zip(*some)
+            yield np.array(owner), parts, np.array([len(p) for p in parts])
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word (row) in each language (column)."""
+        total = np.zeros((len(words), len(self.languages)))
+        for owner, parts, sizes in self.parts(words):
+            part, start, end, piece = self.arcs(parts)
+            alpha = self.forward(part, start, end, self.probs[piece], sizes)
+            np.add.at(total, owner, np.log(alpha[np.arange(len(sizes)), sizes]))
+        return total
+
+    def expected(self, words: Iterable[str], languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Share each word's count among its pieces, by the probability of the
+        segmentations in the word's language: totals shaped like ``log_probs``."""
+        totals = np.zeros(self.log_probs.shape)
+        for owner, parts, sizes in self.parts(words):
+            part, start, end, piece = self.arcs(parts)
+            language, size = languages[owner][part], sizes[part]
+            probs = self.probs[piece, language]
+            ahead = self.forward(part, start, end, probs[:, None], sizes)[:, :, 0]
+            # The same pass from the other end gives the probability of each ending.
+            back = np.argsort(size - end, kind="stable")
+            behind = self.forward(
+                part[back], (size - end)[back], (size - start)[back], probs[back, None], sizes
+            )[:, :, 0]
+            share = counts[owner][part] * ahead[part, start] * probs * behind[part, size - end] / ahead[part, size]
+            np.add.at(totals, (piece, language), share)
+        return totals
+
+    def predict(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
+        """Best language of each text and its share of the total probability."""
+        if len(self.known) > KNOWN_WORDS or self.letters > KNOWN_LETTERS:
+            self.forget()
+        numbered = [np.fromiter(map(self.known.__getitem__, words_of(text)), np.int32) for text in texts]
+        new = list(islice(self.known, len(self.scores), None))
+        self.letters += sum(map(len, new))
+        self.scores = np.concatenate([self.scores, self.score_words(new)])
+        return [self.best_language(numbers) for numbers in numbered]
+
+    def best_language(self, numbers: np.ndarray) -> tuple[str, float]:
+        if not len(numbers) or not self.languages:
             return UNDETERMINED, 0.0
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        scores = map(self.known.__getitem__, words)
-        n = len(self.languages)
-        total = np.fromiter(chain.from_iterable(scores), float, len(words) * n).reshape(-1, n).sum(axis=0)
+        total = self.scores[numbers].sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -191,8 +226,7 @@ def _expected_counts(model: PieceModel):
         local = PieceModel(pieces, log_probs, languages)
         totals = np.zeros(log_probs.shape)
         for pdf in batches:
-            for language, word, n in zip(pdf["lang"], pdf["word"], pdf["n"]):
-                local.expected(word, language, n, totals[:, language])
+            totals += local.expected(pdf["word"], pdf["lang"].to_numpy(), pdf["n"].to_numpy())
         piece, lang = np.nonzero(totals)
         yield pd.DataFrame({"lang": lang, "piece": piece, "n": totals[piece, lang]})
 
@@ -208,7 +242,7 @@ def language_of(documents: DataFrame, model: PieceModel) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         local = PieceModel(*shared.value)
         for texts in batches:
-            yield pd.DataFrame([local.predict(t) for t in texts], columns=["lang_pred", "lang_score"])
+            yield pd.DataFrame(local.predict(texts), columns=["lang_pred", "lang_score"])
 
     return predict(documents["text"])
 
