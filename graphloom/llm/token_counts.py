@@ -20,6 +20,7 @@ import heapq
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,9 @@ class TokenCounter:
         self.word_end = model["end_of_word_suffix"] or ""
         tokenizer = Tokenizer.from_str(description)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        letters = string.ascii_lowercase
+        steps = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(letters))
+        self.plain = [word for word, _ in steps] == [letters]
         special = [t["content"] for t in config["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.parts = KnownWords(self.count_part)
@@ -53,6 +57,9 @@ class TokenCounter:
         """Tokens of a piece of text that no word crosses."""
         if not part:
             return 0
+        if self.plain and part.isascii() and part.isalpha() and part.islower():
+            # One word that normalising and splitting leave as it is.
+            return self.count_word(part)
         found = self.special.findall(part) if "<" in part else []
         total = len(found)
         for piece in self.special.split(part) if found else [part]:
