@@ -93,20 +93,18 @@ def _raw_sums(
     )
 
 
-def _step(
-    edges: DataFrame, scores: DataFrame, target: str, norm: str, n_scores: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Scores with ``target`` recomputed, and the cached raw sums behind them.
+def _step(edges: DataFrame, scores: DataFrame, target: str, norm: str) -> DataFrame:
+    """Scores with ``target`` recomputed.
 
-    The raw sums feed both the norm and the write-back, so they are cached
-    once instead of joining the edges twice; the caller releases them."""
+    The raw sums feed both the norm and the write-back, so they are written
+    once instead of joining the edges twice."""
     if target == "authority":
-        raw = _raw_sums(edges, scores, "src", "dst", "hub", n_scores)
+        raw = _raw_sums(edges, scores, "src", "dst", "hub", None)
     else:
-        raw = _raw_sums(edges, scores, "dst", "src", "authority", n_scores)
-    raw = raw.persist()
+        raw = _raw_sums(edges, scores, "dst", "src", "authority", None)
+    raw = Workspace(edges.sparkSession, "hits-step").materialize(raw, "sums")
     norm_value = scalar(raw.agg(norm_expr("raw", norm)))
-    out = scores.join(raw, "id", "left").select(
+    return scores.join(raw, "id", "left").select(
         *[
             F.when(F.col("raw").isNull(), F.lit(0.0)).otherwise(scaled("raw", norm_value)).alias(c)
             if c == target
@@ -114,21 +112,20 @@ def _step(
             for c in scores.columns
         ]
     )
-    return out, raw
 
 
 def authority_step(edges: DataFrame, scores: DataFrame, norm: str = "max") -> DataFrame:
     """New authorities: for each account v of ``scores``, the sum of ``hub(u)``
     over edges u->v with u in ``scores``, divided by the norm over all
     receivers; 0 without such an edge.  Other columns pass through."""
-    return _step(edges, scores, "authority", norm, None)[0]
+    return _step(edges, scores, "authority", norm)
 
 
 def hub_step(edges: DataFrame, scores: DataFrame, norm: str = "max") -> DataFrame:
     """New hubs: for each account u of ``scores``, the sum of ``authority(v)``
     over edges u->v with v in ``scores``, divided by the norm over all
     senders; 0 without such an edge.  Other columns pass through."""
-    return _step(edges, scores, "hub", norm, None)[0]
+    return _step(edges, scores, "hub", norm)
 
 
 def score_deltas(scores: DataFrame) -> DataFrame:

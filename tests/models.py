@@ -104,11 +104,11 @@ def detect(arcs, seeds, max_iter=100):
     return state, max_iter, False
 
 
-def hits(edges, vertices, rounds, norm="max"):
+def hits(edges, vertices, rounds, norm="max", start=None):
     import math
 
     auth = {v: 1.0 for v in vertices}
-    hub = {v: 1.0 for v in vertices}
+    hub = dict(start or auth)
 
     def scale(raw):
         vals = list(raw.values())
