@@ -6,7 +6,7 @@ import models
 import pytest
 
 from graphloom.operators.communities import drop_nested_communities
-from graphloom.plans import follows
+from graphloom.plans import commerce, follows
 
 
 def test_scores_restarted_from_saved_ones(spark, small_dir):
@@ -25,6 +25,21 @@ def test_best_accounts_in_order(spark):
     assert sorted((r["rank"], r["id"]) for r in best) == [(1, 9), (2, 3), (3, 5)]
 
 
+def test_supplier_authorities_with_negative_keys(spark, tmp_path):
+    orders = [(1, 10), (2, -4), (3, 12)]
+    items = [(1, -7), (1, 5), (2, -7), (3, -7), (3, 5), (3, 8)]
+    spark.createDataFrame(orders, "o_orderkey bigint, o_custkey bigint").write.parquet(f"{tmp_path}/orders.parquet")
+    spark.createDataFrame(items, "l_orderkey bigint, l_suppkey bigint").write.parquet(f"{tmp_path}/lineitem.parquet")
+    customer = dict(orders)
+    edges = [(2 * customer[order], 2 * supplier + 1) for order, supplier in items]
+    authority, _ = models.hits(edges, {v for edge in edges for v in edge}, 3)
+    rows = commerce.trade_authorities(spark, str(tmp_path)).collect()
+    assert [r["supplier_key"] for r in sorted(rows, key=lambda r: r["rank"])] == [-7, 5, 8]
+    assert {2 * r["supplier_key"] + 1: r["authority"] for r in rows} == pytest.approx(
+        {v: a for v, a in authority.items() if v % 2}
+    )
+
+
 def test_single_steps_leave_nothing_cached(spark, small_dir):
     spark.catalog.clearCache()
     assert follows.authority_step(spark, small_dir).count() == follows.hub_step(spark, small_dir).count()
