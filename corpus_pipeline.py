@@ -3,7 +3,7 @@
 Four stages, each working on all that the one before kept: documents without a
 recognisable language go, one document of each near-duplicate group stays,
 personal data is blanked out, and the rest is packed into training sequences.
-``run(spark, folder)`` returns the placed pieces.
+``run(spark, folder)`` returns the placed pieces with their token ids.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def blank_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents into sequences of 2048 tokens; one row per placed piece."""
+    """Lay all documents into sequences of 2048 tokens; one row per placed piece,
+    with its token ids."""
     return packing.pack_documents(docs)
 
 

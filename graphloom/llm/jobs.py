@@ -136,4 +136,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -8,7 +8,8 @@ holds it.
 
 Pieces are dealt into shards of a bounded number by a hash of the document, and
 each shard is packed on its own.  A shard leaves about one sequence partly
-filled, so sharding costs next to nothing and no task sees all pieces.
+filled, so sharding costs next to nothing and no task sees all pieces.  Packing
+reads lengths alone; the token ids are joined to the places afterwards.
 
 Defined cases: a null text counts as empty and is packed as its closing token
 alone; repeated doc_ids are packed as separate documents; an empty table gives
@@ -18,7 +19,6 @@ no rows.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,7 +34,9 @@ from graphloom.runtime import Workspace
 
 SHARD_PIECES = 50_000
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# Token ids that one frame from a Python worker holds, in bytes.
+FRAME_BYTES = 16 * 1024 * 1024
 
 
 class WordEncoder:
@@ -66,21 +68,27 @@ def load_encoder(path: str) -> WordEncoder:
 def token_pieces(
     documents: DataFrame, capacity: int = 2048, vocabulary: str | None = None, end_token: int = 0
 ) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): each document's token ids and its end
-    token, cut into pieces of ``capacity``, of which the last may be shorter."""
+    """(doc_id, piece, start, length, ids): each document's token ids and its end token,
+    cut into pieces of ``capacity``, of which the last may be shorter.  ``ids`` are
+    little-endian 32-bit integers."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     closing = int(end_token).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(path)
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
-                ids = memoryview(encoder.encode(text) + closing)
+                ids = encoder.encode(text) + closing
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    held += len(part)
+                    if held >= FRAME_BYTES:
+                        yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                        rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
 
@@ -156,18 +164,22 @@ def pack_documents(
     """The pieces of ``token_pieces`` with their ``sequence_id`` and ``offset``; the
     pieces of a sequence lie without gaps from offset 0 on."""
     ws = workspace or Workspace(documents.sparkSession, "packing")
-    pieces = ws.materialize(token_pieces(documents, capacity, vocabulary, end_token), "pieces")
+    # The key tells pieces of repeated doc_ids apart; the digest orders them, whatever their keys.
+    numbered = token_pieces(documents, capacity, vocabulary, end_token).withColumns(
+        {"key": F.monotonically_increasing_id(), "digest": F.crc32("ids")}
+    )
+    pieces = ws.materialize(numbered, "pieces")
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
 
     def pack(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
+        pdf = pdf.sort_values(["doc_id", "piece", "digest"], ignore_index=True)
         sequence, offset = pack_lengths(pdf["length"].to_numpy(), capacity)
-        pdf["sequence_id"] = (int(key[0]) << 32) + sequence
-        pdf["offset"] = offset
-        return pdf.drop(columns="shard")
+        return pd.DataFrame({"key": pdf["key"], "sequence_id": (int(key[0]) << 32) + sequence, "offset": offset})
 
-    return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)))
+    places = (
+        pieces.select("key", "doc_id", "piece", "length", "digest")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "digest"), F.lit(shards)))
         .groupBy("shard")
-        .applyInPandas(pack, PIECES + ", sequence_id bigint, offset bigint")
+        .applyInPandas(pack, "key bigint, sequence_id bigint, offset bigint")
     )
+    return pieces.join(places, "key").drop("key", "digest")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from graphloom.llm import byte_bpe, packing, token_counts
+from graphloom.llm import byte_bpe, jobs, packing, token_counts
 
 TEXTS = [
     None,
@@ -110,7 +110,25 @@ def test_packed_pieces_hold_every_token(spark, library):
         for p in pieces:
             part = ids[p["start"] : p["start"] + p["length"]]
             assert p["start"] == 512 * p["piece"] and p["length"] == len(part)
-            assert p["ids_crc32"] == zlib.crc32(part.tobytes())
+            assert bytes(p["ids"]) == part.tobytes()
+
+
+def test_repeated_ids_keep_their_own_tokens(spark, library, monkeypatch):
+    monkeypatch.setattr(packing, "FRAME_BYTES", 40)
+    texts = ["one two three", "four five six", "seven " * 30, "one two three"]
+    docs = spark.createDataFrame([(7, t) for t in texts], "doc_id bigint, text string")
+    rows = packing.pack_documents(docs, capacity=16).collect()
+    check_packing(rows, 16)
+    ids = [np.array([*library.encode(t, add_special_tokens=False).ids, 0], dtype="<u4") for t in texts]
+    wanted = [(i, part[16 * i : 16 * i + 16].tobytes()) for part in ids for i in range(-(-len(part) // 16))]
+    assert sorted((r["piece"], bytes(r["ids"])) for r in rows) == sorted(wanted)
+
+
+def test_packing_job_reports_digests_of_the_ids(spark, library, tmp_path):
+    table(spark, TEXTS[3:5]).write.parquet(str(tmp_path / "documents.parquet"))
+    for r in jobs.packed_sequences(spark, str(tmp_path)).collect():
+        ids = [*library.encode(TEXTS[3 + r["doc_id"]], add_special_tokens=False).ids, 0]
+        assert r["ids_crc32"] == zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
 
 @pytest.mark.parametrize("seed", range(6))
