@@ -9,7 +9,8 @@ It is trained in numpy from labelled spans, see ``tagger`` and ``examples``.
 Every span that the tagger can find holds a digit or an at-sign, so it reads the
 text around each of those, in windows that overlap.  The tag scores of a
 character are averaged over its windows, and one best path is found through the
-whole stretch, so that no span is cut or found twice at a window's edge.  A tagged
+whole stretch, so that no span is cut or found twice at a window's edge.  An address
+that runs on past the text that was read is followed to its end.  A tagged
 span counts if its numbers could be what it is taken for, such as a card number
 with the right check digit.
 
@@ -38,6 +39,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]")
+# What belongs to an address after a place inside its domain: the rest of the word and
+# further words, all after spaced dots or all after dots in another spelling.
+REST_OF_DOMAIN = re.compile(
+    r"[A-Za-z0-9-]+(?:\s\.\s[a-z0-9-]+)+"
+    r"|[A-Za-z0-9-]*(?:(?:\.|\s?[(\[](?:dot|\.)[)\]]\s?)[A-Za-z0-9-]+)*"
+)
 # Tagger windows: their length, how far each starts after the one before, and the
 # text on either side of an anchor that they cover.
 WINDOW = 64
@@ -126,7 +133,28 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             a, b = trimmed(texts[i], start + a, start + b)
             if plausible(kind, texts[i][a:b]):
                 found[i].append((kind, a, b))
-    return found
+    return [whole_addresses(text, spans) for text, spans in zip(texts, found)]
+
+
+def whole_addresses(text: str, spans: list[Span]) -> list[Span]:
+    """``spans`` in text order, with emails that begin or end inside a name or domain
+    widened to all of it, up to the spans beside them."""
+    whole: list[Span] = []
+    for n, (kind, start, end) in enumerate(spans):
+        if kind == "email":
+            least = whole[-1][2] if whole else 0
+            most = spans[n + 1][1] if n + 1 < len(spans) else len(text)
+            while start > least and _in_name(text, start - 1):
+                start -= 1
+            start, end = trimmed(text, start, max(end, REST_OF_DOMAIN.match(text, end, max(end, most)).end()))
+        whole.append((kind, start, end))
+    return whole
+
+
+def _in_name(text: str, i: int) -> bool:
+    """Whether an address's name goes on at ``i``: a letter, a digit, or one sign between those."""
+    around = text[i] if text[i].isalnum() else text[max(0, i - 1) : i] + text[i + 1]
+    return text[i] in LOCAL_PART and around.isascii() and around.isalnum() and (text[i].isalnum() or len(around) == 2)
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
