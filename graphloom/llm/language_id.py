@@ -180,12 +180,13 @@ def train(
     """Fit piece probabilities on (text, lang) rows.
 
     At most about ``texts_per_language`` texts of each language are used, taken
-    by the hash of their text; the words of those texts are counted by Spark and
+    by the hash of their text; copies of a text count once.  The words of those texts are counted by Spark and
     each round's piece counts are sums over them."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = load_pieces(path)
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    distinct = usable.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     log_probs = np.full((len(pieces) + 1, len(languages)), -math.log(len(pieces) + 1))
     if not languages:
@@ -202,6 +203,7 @@ def train(
     rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
     words = (
         usable.where(share < rates[F.col("lang")])
+        .distinct()
         .mapInPandas(count_words, "lang int, word string, n bigint")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
