@@ -30,15 +30,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group.
 
-    Rows that repeat a doc_id are one document, of which one row stays.  Rows
-    without a doc_id can't be grouped by it; of those, equal texts are one."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_DIFFERING_BITS)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    unnamed = "__unnamed"
+    A document is a doc_id with its text: rows that repeat both are one, and of rows
+    that repeat a doc_id alone only those go whose own text is a duplicate.  Those
+    without a doc_id stay only if no other document of their group has one."""
+    key = "__document"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(
+        keyed.select(F.col(key).alias("doc_id"), "text"), SHINGLE_WORDS, MOST_DIFFERING_BITS
+    ).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    named = keyed.select("doc_id", key).distinct().join(groups.distinct(), key)
+    kept = named.groupBy("component_id").agg(first.alias("first"))
     return (
-        docs.join(extra, "doc_id", "left_anti")
-        .withColumn(unnamed, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-        .dropDuplicates(["doc_id", unnamed])
+        keyed.join(kept.select(F.col("first")[key].alias(key)), key, "left_semi")
+        .dropDuplicates([key])
         .select(*docs.columns)
     )
 
