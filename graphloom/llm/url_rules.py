@@ -54,22 +54,61 @@ def usual_address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("https://"), host, tail))
 
 
+def resolve_link(link: Column, url: Column) -> Column:
+    """The URL that a link on the page ``url`` leads to; null for none, or for another
+    kind of address such as ``mailto:``."""
+    site = F.regexp_extract(url, r"\A[^/?#]*://[^/?#]*", 0)
+    folder = F.regexp_replace(url_path(url), r"[^/]*\z", "")
+    written = F.regexp_extract(link, r"\A[^?#]*", 0)
+    path = F.when(written.startswith("/"), written).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), written)
+    )
+    # A closing dot segment names a folder.
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)\z", "/$1/"), "/")
+    kept = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(link == "", None)
+        .when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"\A[^/?#]*:(?=//)", 0), link))
+        .when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(link.startswith("?"), F.concat(F.regexp_extract(url, r"\A[^?#]*", 0), link))
+        .when(link.startswith("#"), F.concat(F.regexp_extract(url, r"\A[^#]*", 0), link))
+        .otherwise(F.concat(site, F.array_join(kept, "/"), F.regexp_extract(link, r"(?s)[?#].*\z", 0)))
+    )
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """(src, dst): each page's URL with its canonical link, its refresh target and its
-    usual address.  A link that starts with ``/`` stays on the page's host."""
+    """(src, dst): each page's URL with its canonical link and its refresh target, and
+    each of these URLs with its usual address."""
+    url = F.col("url")
 
     def target(tag: str, attribute: str) -> Column:
-        link = F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
-        site = F.regexp_extract("url", r"\A[^/?#]*://[^/?#]*", 0)
-        return F.when(link.contains("://"), link).when(link.startswith("/"), F.concat(site, link))
-
-    found = pages.where(F.locate("://", "url") > 0).select(
-        F.col("url").alias("src"),
-        F.explode(
-            F.array(target(CANONICAL, HREF), target(REFRESH, REFRESH_URL), usual_address(F.col("url")))
-        ).alias("dst"),
+        return resolve_link(F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1), url)
+
+    def edge(src: Column, dst: Column) -> Column:
+        return F.struct(src.alias("src"), dst.alias("dst"))
+
+    canonical, refresh = F.col("canonical"), F.col("refresh")
+    found = (
+        pages.where(F.locate("://", "url") > 0)
+        .select("url", target(CANONICAL, HREF).alias("canonical"), target(REFRESH, REFRESH_URL).alias("refresh"))
+        .select(
+            F.inline(
+                F.array(
+                    edge(url, canonical),
+                    edge(url, refresh),
+                    *[edge(address, usual_address(address)) for address in (url, canonical, refresh)],
+                )
+            )
+        )
     )
-    return found.where("dst is not null and dst != src").distinct()
+    return found.where("src is not null and dst is not null and dst != src").distinct()
 
 
 def fitting_rule(url: Column, rules: Sequence[tuple[str, str]]) -> Column:

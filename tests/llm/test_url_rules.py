@@ -99,3 +99,19 @@ def test_given_edges_form_long_chains(spark):
 def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert url_rules.judge_pages(empty, RULES).count() == 0
+
+
+def test_links_are_resolved_against_their_page(spark):
+    page = "http://a.org/docs/one.html?x=1"
+    wanted = {
+        "//b.org/x": "http://b.org/x",
+        "two.html": "http://a.org/docs/two.html",
+        "../up/./three?y=2": "http://a.org/up/three?y=2",
+        "/four": "http://a.org/four",
+        "https://www.c.org/p/": "https://www.c.org/p/",
+        "mailto:someone": None,
+    }
+    rows = [(page, f'<link rel="canonical" href="{link}">') for link in wanted]
+    edges = {tuple(r) for r in url_rules.alias_edges(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert {dst for src, dst in edges if src == page} == {*wanted.values(), "https://a.org/docs/one.html?x=1"} - {None}
+    assert ("https://www.c.org/p/", "https://c.org/p") in edges
