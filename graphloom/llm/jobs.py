@@ -17,6 +17,7 @@ from graphloom.llm import (
     lm_scoring,
     packing,
     private_data,
+    repeats,
     simhash,
     token_counts,
     url_rules,
@@ -140,3 +141,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take passages of 13 words or more that an earlier document has out of every document,
+    as counts and a digest of the words left."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
