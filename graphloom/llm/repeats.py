@@ -2,20 +2,22 @@
 
 Every window of (by default) 13 words is an edge of a De Bruijn graph: it joins its
 first twelve words to its last twelve.  Documents that share a passage share a path.
-Where all of them enter and leave an edge by the same words, the path does not
-branch, so such edges are compacted into one path, which is then looked up by its
-first edge alone.  A path keeps where it stands in its source, the document with the
-smallest id that has it; every other place where it is found repeats that source.
+Each window has an anchor, the smallest hash among its runs of five words, and
+neighbouring windows mostly share one; such windows are kept together as one path, so
+that there are about five times fewer paths than windows.  Equal windows have equal
+anchors, which settles most of the work by joins of paths:
 
-Most windows occur once and never need to be compared.  Each window is therefore
-known by an anchor, the smallest hash among its runs of five words; neighbouring
-windows mostly share one.  Equal windows have equal anchors, so only windows whose
-anchor occurs in two documents become edges.
+* an anchor of one document alone has nothing to compare;
+* where an anchor's path is the same in all documents, it doesn't branch, and all its
+  windows come from the first document that has it;
+* only where paths of one anchor differ, each distinct path is taken apart once, and
+  its edges are matched one by one.
 
-Edges carry 96 bits of hash.  Before words are removed, the first and the last edge of
-each path are checked against the document's own words.
+Everything found keeps its source coordinates: the smallest id that has it, and the
+place there.  Finds are one long passage only where these go on side by side.
 
-Words are separated by white space (``[\\x20\\x09-\\x0D]``) and compared unchanged.
+Edges are compared by 96 bits of hash and paths by their anchor and another 64.  Words
+are separated by white space (``[\\x20\\x09-\\x0D]``) and compared unchanged.
 
 Defined cases: a null text has no words and stays null; a text without repeated
 passages keeps its words; documents with the same id don't repeat each other; a
@@ -104,129 +106,143 @@ def _windows(words: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray,
     return at, owner, at - (np.cumsum(sizes) - sizes)[owner]
 
 
-def _anchors(documents: DataFrame, n: int) -> DataFrame:
-    """(anchor, id, start, stop): neighbouring windows with a common anchor, by document."""
+def _paths(documents: DataFrame, n: int, edges: bool = False) -> DataFrame:
+    """(anchor, path, id, version, start, stop): neighbouring windows with a common anchor, by
+    document; ``path`` is a hash of them all.  With ``edges``, a row per window instead, with its
+    own hashes ``edge`` and ``check`` and its ``place``.
+
+    ``parts``, where ``documents`` has them, are the places at which to begin: only paths that
+    begin inside one are returned."""
+    wanted = "parts" in documents.columns
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in _chunks(batch["text"].tolist()):
                 words, sizes = word_hashes(texts)
                 at, owner, place = _windows(words, sizes, n)
+                if not len(at):
+                    continue
                 runs = _runs(words, ANCHOR)
-                size = max(0, len(words) - n + 1)
-                least = runs[:size].copy()
+                least = runs[: len(words) - n + 1].copy()
                 for i in range(1, n - ANCHOR + 1):
-                    np.minimum(least, runs[i : i + size], out=least)
-                least = least[at]
-                new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])][: len(at)])
-                last = np.r_[new[1:], len(at)][: len(new)] - 1
-                yield pd.DataFrame(
-                    {
-                        "anchor": least[new].view(np.int64),
-                        "id": batch["id"].take(first + owner[new]).array,
-                        "start": place[new].astype(np.int32),
-                        "stop": place[last].astype(np.int32) + 1,
-                    }
-                )
-
+                    np.minimum(least, runs[i : i + len(least)], out=least)
+                least, windows = least[at], _runs(words, n)[at]
+                new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])])
+                size = np.diff(np.r_[new, len(at)])
+                kept = np.arange(len(new))
+                if wanted:
+                    inside = _inside(owner, batch["parts"].iloc[first : first + len(texts)])
+                    kept = np.flatnonzero(inside[new])
+                path = np.add.reduceat(windows, new).view(np.int64)[kept]
+                new, size = new[kept], size[kept]
+                rows = {"anchor": least[new].view(np.int64), "path": path}
+                if edges:
+                    nth = np.repeat(np.arange(len(new)), size)
+                    each = new[nth] + np.arange(len(nth)) - (np.cumsum(size) - size)[nth]
+                    check = _runs(words, n, OTHER_BASE)[at[each]] >> np.uint64(32)
+                    rows = {k: v[nth] for k, v in rows.items()}
+                    rows |= {"edge": windows[each].view(np.int64), "check": check.astype(np.uint32).view(np.int32)}
+                    rows |= {"nth": (each - new[nth]).astype(np.int32), "place": place[each].astype(np.int32)}
+                    new = each
+                else:
+                    rows |= {"start": place[new].astype(np.int32), "stop": (place[new] + size).astype(np.int32)}
+                documents_of = first + owner[new]
+                yield pd.DataFrame(rows | {c: batch[c].take(documents_of).array for c in ("id", "version")})
+
+    places = "edge bigint, check int, nth int, place int" if edges else "start int, stop int"
     id_type = documents.schema["id"].dataType.simpleString()
-    return documents.mapInPandas(find, f"anchor bigint, id {id_type}, start int, stop int")
+    return documents.mapInPandas(find, f"anchor bigint, path bigint, {places}, id {id_type}, version int")
 
 
-def _candidates(documents: DataFrame, n: int, ws: Workspace) -> DataFrame:
-    """(id, parts): the parts of each document whose windows may occur in another document."""
-    anchors = _anchors(documents, n)
-    shared = ws.materialize(
-        anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor"),
-        "shared-anchors",
-    )
-    found = anchors.join(maybe_broadcast(shared, shared.count(), 32), "anchor")
-    # Windows that follow each other are one part; all of them belong to one document.
-    order = Window.partitionBy("id").orderBy("start")
+def _inside(owner: np.ndarray, parts: pd.Series) -> np.ndarray:
+    """Whether each window lies in one of its text's parts."""
+    offsets = np.searchsorted(owner, np.arange(len(parts) + 1))
+    turns = np.zeros(len(owner) + 1, dtype=np.int64)
+    for i, given in enumerate(parts):
+        ends = np.minimum(offsets[i] + np.array([(p["start"], p["stop"]) for p in given]), offsets[i + 1])
+        np.add.at(turns, ends[:, 0], 1)
+        np.add.at(turns, ends[:, 1], -1)
+    return np.cumsum(turns)[:-1] > 0
+
+
+def _merged(rows: DataFrame, *keys: str) -> DataFrame:
+    """(*keys, start, stop): what ``rows`` cover, without overlaps.  The keys include a
+    document, so a group is never larger than one."""
+    order = Window.partitionBy(*keys).orderBy("start")
     before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    part = F.sum(F.when(F.col("start") <= F.col("before"), 0).otherwise(1)).over(order)
-    parts = (
-        found.select("id", "start", "stop", before.alias("before"))
-        .withColumn("part", part)
-        .groupBy("id", "part")
+    return (
+        rows.select(*keys, "start", "stop", before.alias("before"))
+        .withColumn("part", F.sum(F.when(F.col("start") <= F.col("before"), 0).otherwise(1)).over(order))
+        .groupBy(*keys, "part")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("part")
     )
-    return ws.materialize(parts.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("parts")), "parts")
 
 
-def _edges(documents: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
-    """(edge, check, id, place, before, after): candidate windows with a mark of the word before
-    and after each, 0 at a document's ends."""
+def _by_document(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, texts in _chunks(batch["text"].tolist()):
-                words, sizes = word_hashes(texts)
-                at, owner, place = _windows(words, sizes, n)
-                offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
-                # +1 where a part begins and -1 where it ends; windows inside have a positive sum.
-                inside = np.zeros(len(at) + 1, dtype=np.int64)
-                for i, parts in enumerate(batch["parts"].iloc[first : first + len(texts)]):
-                    ends = np.array([(p["start"], p["stop"]) for p in parts])
-                    ends = np.minimum(offsets[i] + ends, offsets[i + 1])
-                    np.add.at(inside, ends[:, 0], 1)
-                    np.add.at(inside, ends[:, 1], -1)
-                kept = np.flatnonzero(np.cumsum(inside)[:-1] > 0)
-                at, owner, place = at[kept], owner[kept], place[kept]
-                marks = np.r_[(words >> np.uint64(33)).astype(np.int32) | 1, np.int32(0)]
-                yield pd.DataFrame(
-                    {
-                        "edge": _runs(words, n)[at].view(np.int64),
-                        "check": (_runs(words, n, OTHER_BASE)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                        "id": batch["id"].take(first + owner).array,
-                        "place": place.astype(np.int32),
-                        "before": np.where(place > 0, marks[at - 1], 0),
-                        "after": np.where(place + n < sizes[owner], marks[np.minimum(at + n, len(words))], 0),
-                    }
-                )
 
-    id_type = documents.schema["id"].dataType.simpleString()
-    return documents.join(candidates, "id").mapInPandas(
-        find, f"edge bigint, check int, id {id_type}, place int, before int, after int"
+def _finds(documents: DataFrame, n: int, ws: Workspace) -> DataFrame:
+    """(id, version, start, stop, source_id, source_start): windows, by path or parts of one,
+    that a document with a smaller id has too."""
+    everything = _paths(documents, n).drop("path")
+    shared = ws.materialize(
+        everything.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor"),
+        "shared-anchors",
     )
-
-
-def _paths(edges: DataFrame) -> DataFrame:
-    """(edge, check, last_edge, windows, source_id, source_start): the compacted paths of
-    edges that occur in several documents, by their first edge."""
-    alike = {c: (F.min(c) == F.max(c)) & (F.min(c) != 0) for c in ("before", "after")}
-    shared = (
-        edges.groupBy("edge", "check")
-        .agg(
-            F.min(F.struct("id", "place")).alias("source"),
-            F.max("id").alias("last_id"),
-            *[together.alias("one_" + c) for c, together in alike.items()],
-        )
-        .where(F.col("source.id") < F.col("last_id"))
-        .select("edge", "check", "source.*", "one_before", "one_after")
+    found = everything.join(maybe_broadcast(shared, shared.count(), 32), "anchor")
+    parts = ws.materialize(_by_document(_merged(found, "id", "version")), "parts")
+    occurring = ws.materialize(_paths(documents.join(parts, ["id", "version"]), n), "paths")
+    ws.drop(parts)
+
+    source = F.min(F.struct("id", "version", "start", "stop")).alias("source")
+    distinct = ws.materialize(occurring.groupBy("anchor", "path").agg(source), "distinct-paths")
+    branching = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1").select("anchor")
+    whole = distinct.join(branching, "anchor", "left_anti").select(
+        "anchor",
+        "path",
+        F.lit(0).alias("nth"),
+        (F.col("source.stop") - F.col("source.start")).alias("windows"),
+        F.col("source.id").alias("source_id"),
+        F.col("source.start").alias("source_start"),
+    )
+    asked = ws.materialize(_by_document(distinct.join(branching, "anchor", "left_semi").select("source.*")), "branching")
+    edges = ws.materialize(_paths(documents.join(asked, ["id", "version"]), n, edges=True), "edges")
+    first = edges.groupBy("edge", "check").agg(F.min(F.struct("id", "place")).alias("source"))
+    # Edges of a path with neighbouring sources stay together.
+    single = edges.join(first, ["edge", "check"]).select(
+        "anchor",
+        "path",
+        F.col("source.id").alias("source_id"),
+        (F.col("source.place") - F.col("nth")).alias("shift"),
+        F.col("nth").alias("start"),
+        (F.col("nth") + 1).alias("stop"),
+    )
+    taken_apart = _merged(single, "anchor", "path", "source_id", "shift").select(
+        "anchor",
+        "path",
+        F.col("start").alias("nth"),
+        (F.col("stop") - F.col("start")).alias("windows"),
+        "source_id",
+        (F.col("shift") + F.col("start")).alias("source_start"),
     )
-    # Where two edges never part, they have the same source and follow each other there.
-    order = Window.partitionBy("id").orderBy("place")
-    goes_on = F.col("one_before") & F.lag("one_after").over(order) & (F.lag("place").over(order) == F.col("place") - 1)
     return (
-        shared.withColumn("begins", F.when(goes_on, 0).otherwise(1))
-        .withColumn("path", F.sum("begins").over(order))
-        .groupBy("id", "path")
-        .agg(
-            F.min(F.struct("place", "edge", "check")).alias("first"),
-            F.max(F.struct("place", "edge")).alias("last"),
-        )
-        .select(
-            "first.edge",
-            "first.check",
-            F.col("last.edge").alias("last_edge"),
-            (F.col("last.place") - F.col("first.place") + 1).alias("windows"),
-            F.col("id").alias("source_id"),
-            F.col("first.place").alias("source_start"),
-        )
+        occurring.drop("stop")
+        .join(whole.unionByName(taken_apart), ["anchor", "path"])
+        .where("id > source_id")
+        .withColumn("start", F.col("start") + F.col("nth"))
+        .select("id", "version", "start", (F.col("start") + F.col("windows")).alias("stop"), "source_id", "source_start")
     )
 
 
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, version, text); the version tells rows of one id but different texts apart."""
+    text = F.col(text_column)
+    rows = documents.select(F.col(id_column).alias("id"), F.hash(text).alias("version"), text.alias("text"))
+    return rows.where("id is not null and text is not null")
+
+
 def repeated_spans(
     documents: DataFrame,
     window: int = WINDOW,
@@ -234,32 +250,27 @@ def repeated_spans(
     text_column: str = "text",
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """(id, start, words, source_id, source_start, first_edge, last_edge): every passage of at
-    least ``window`` words that a document with a smaller id has too.  Places count words from
-    0; passages may overlap."""
-    if window < ANCHOR:
-        raise ValueError(f"window must be at least {ANCHOR} words")
+    """(id, start, words, source_id, source_start): every passage of at least ``window`` words
+    that a document with a smaller id has too.  Places count words from 0; passages with
+    different sources may overlap."""
     ws = workspace or Workspace(documents.sparkSession, "repeats")
-    docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
-        "id is not null and text is not null"
-    )
-    candidates = _candidates(docs, window, ws)
-    edges = _edges(docs, candidates, window)
-    paths = ws.materialize(_paths(edges), "paths")
-    found = edges.select("edge", "check", "id", "place").join(
-        maybe_broadcast(paths, paths.count(), 72), ["edge", "check"]
-    )
-    return found.where("id > source_id").select(
+    finds = _finds(_texts(documents, id_column, text_column), _checked(window), ws)
+    shifted = finds.withColumn("shift", F.col("source_start") - F.col("start"))
+    return _merged(shifted, "id", "version", "source_id", "shift").select(
         "id",
-        F.col("place").alias("start"),
-        (F.col("windows") + window - 1).alias("words"),
+        "start",
+        (F.col("stop") - F.col("start") + window - 1).alias("words"),
         "source_id",
-        "source_start",
-        F.col("edge").alias("first_edge"),
-        "last_edge",
+        (F.col("start") + F.col("shift")).alias("source_start"),
     )
 
 
+def _checked(window: int) -> int:
+    if window < ANCHOR:
+        raise ValueError(f"window must be at least {ANCHOR} words")
+    return window
+
+
 def remove_repeats(
     documents: DataFrame,
     window: int = WINDOW,
@@ -271,46 +282,28 @@ def remove_repeats(
     has them.  The words left are joined by single spaces; ``n_words`` and ``n_removed`` count
     the words before and those removed.  Other columns are unchanged."""
     ws = workspace or Workspace(documents.sparkSession, "repeats")
-    spans = repeated_spans(documents, window, id_column, text_column, ws)
-    found = ws.materialize(
-        spans.groupBy(F.col("id").alias("__id")).agg(
-            F.collect_list(F.struct("start", "words", "first_edge", "last_edge")).alias("__spans")
-        ),
-        "spans",
-    )
+    finds = _finds(_texts(documents, id_column, text_column), _checked(window), ws)
+    covered = finds.select("id", "version", "start", (F.col("stop") + window - 1).alias("stop"))
+    parts = ws.materialize(_by_document(_merged(covered, "id", "version")), "removed")
+    parts = parts.toDF("__id", "__version", "__parts")
 
     @F.pandas_udf("text string, n_words bigint, n_removed bigint")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
         rows = []
-        given, spans = texts.tolist(), spans.tolist()
-        for first, chunk in _chunks(given):
-            for i, row in enumerate(_without(chunk, spans[first : first + len(chunk)], window), first):
-                rows.append((None if given[i] is None else row[0], *row[1:]))
+        for text, parts in zip(texts, removed):
+            words = [] if text is None else text.encode("utf-8", "replace").split()
+            kept, at = [], 0
+            for start, stop in sorted((p["start"], p["stop"]) for p in (parts if parts is not None else ())):
+                kept += words[at:start]
+                at = stop
+            kept += words[at:]
+            rows.append((None if text is None else b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     kept = [c for c in documents.columns if c not in (text_column, "n_words", "n_removed")]
+    same = (documents[id_column] == F.col("__id")) & (F.hash(documents[text_column]) == F.col("__version"))
     return (
-        documents.join(found, documents[id_column] == found["__id"], "left")
-        .withColumn("__cut", cut(F.col(text_column), F.col("__spans")))
+        documents.join(parts, same, "left")
+        .withColumn("__cut", cut(F.col(text_column), F.col("__parts")))
         .select(*kept, F.col("__cut.text").alias(text_column), "__cut.n_words", "__cut.n_removed")
     )
-
-
-def _without(texts: list[bytes], spans: list, window: int) -> Iterator[tuple[str, int, int]]:
-    """Each text's words outside its spans, the number of its words and of those left out."""
-    edges = starts = None
-    if any(s is not None for s in spans):
-        hashes, sizes = word_hashes(texts)
-        edges, starts = _runs(hashes, window).view(np.int64), np.cumsum(sizes) - sizes
-    for i, text in enumerate(texts):
-        words = text.split()
-        kept, at = [], 0
-        for start, size, first_edge, last_edge in sorted(tuple(s.values()) for s in (spans[i] if spans[i] is not None else ())):
-            stop = start + size
-            # A row with the same id but another text doesn't have the passage there.
-            if stop > len(words) or edges[starts[i] + start] != first_edge or edges[starts[i] + stop - window] != last_edge:
-                continue
-            kept += words[at:start]
-            at = max(at, stop)
-        kept += words[at:]
-        yield b" ".join(kept).decode(), len(words), len(words) - len(kept)
