@@ -16,13 +16,15 @@ LONGEST = 64
 
 
 def _word(r: random.Random) -> str:
+    if r.random() < 0.4:  # as plain as a name in an address
+        return _plain(r, 1)
     word = "".join(r.choice(CONSONANTS if (i + r.randrange(2)) % 2 else VOWELS) for i in range(r.randint(1, 9)))
     shape = r.random()
     return word.upper() if shape < 0.1 else word.capitalize() if shape < 0.25 else word
 
 
-def _plain(r: random.Random) -> str:
-    return "".join(r.choice(CONSONANTS + "aeiou") for _ in range(r.randint(2, 8)))
+def _plain(r: random.Random, least: int = 2, most: int = 8) -> str:
+    return "".join(r.choice(CONSONANTS + "aeiou") for _ in range(r.randint(least, most)))
 
 
 def _digits(r: random.Random, n: int) -> str:
@@ -30,10 +32,10 @@ def _digits(r: random.Random, n: int) -> str:
 
 
 def _email(r: random.Random) -> str:
-    name = _plain(r) + r.choice(["", ".", "_", "-"]) + r.choice([_plain(r), _digits(r, 2), ""])
-    at = r.choice(["@", "@", "@", " @ ", "(at)", " (at) ", "[at]", " [at] "])
-    dot = "." if at == "@" else r.choice([".", ".", "(dot)", "[.]", " . "])
-    hosts = [_plain(r) + r.choice(["", _digits(r, 1)]), *[_plain(r) for _ in range(r.randrange(2))]]
+    name = _plain(r, 1) + r.choice(["", "", ".", "_", "-"]) + r.choice([_plain(r), _digits(r, 2), "", ""])
+    at = r.choice(["@", "@", "@", " @ ", "(at)", " (at) ", "[at]", " [at] ", " at "])
+    dot = "." if at == "@" else " dot " if at == " at " else r.choice([".", ".", "(dot)", "[.]", " . ", " [dot] "])
+    hosts = [_plain(r) + r.choice(["", "", _digits(r, 1), "-" + _plain(r)]), *[_plain(r) for _ in range(r.randrange(2))]]
     return name.rstrip(".-_") + at + dot.join([*hosts, r.choice(["com", "org", "net", "de", "fr"])])
 
 
@@ -72,6 +74,7 @@ def _look_alike(r: random.Random) -> str:
             lambda: _digits(r, r.randint(5, 40)),
             lambda: f"{_digits(r, 2)}%",
             lambda: f"@{_plain(r)}",
+            lambda: f"at {_plain(r)}",
             lambda: f"https://{_plain(r)}.com/{_digits(r, 4)}?page={_digits(r, 1)}",
             lambda: f"({r.randint(1, 99)})",
             lambda: f"{r.randint(1, 999)} - {r.randint(1, 999)}",

@@ -32,15 +32,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½, ² and Ⅷ count as word characters but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 WORD_START = "▁"
 UNDETERMINED = "und"
-# Longest part of a word scored at once; longer runs of letters are scored part by part.
-LONGEST_WORD = 40
+# Words up to this length are scored together; the product of so many small
+# probabilities still is a normal number.  Longer ones are scored alone, step by step.
+SHORT_WORD = 30
+# Letters of a long word whose pieces are looked up at once.
+SEGMENT = 1 << 16
 # Words whose scores a worker keeps, and the letters in them.
 KNOWN_WORDS = 1 << 20
 KNOWN_LETTERS = 1 << 25
-PARTS_AT_ONCE = 4096
+WORDS_AT_ONCE = 4096
 SMOOTHING = 0.1
 
 
@@ -76,6 +81,7 @@ class PieceModel:
         nodes = {"": 0} | {p[:n]: 0 for p in pieces for n in range(1, len(p) + 1)}
         nodes = {beginning: i for i, beginning in enumerate(nodes)}
         steps = sorted((nodes[b[:-1]] << 21 | ord(b[-1]), i, pieces.get(b, -1)) for b, i in nodes.items() if b)
+        self.longest_piece = max(map(len, pieces), default=1)
         self.steps, self.next_node, self.piece_of_step = np.array([*steps, (1 << 62, 0, -1)], dtype=np.int64).T.copy()
         self.forget()
 
@@ -118,31 +124,60 @@ class PieceModel:
         return alpha
 
     @staticmethod
-    def parts(words: Iterable[str]) -> Iterator[tuple[np.ndarray, list[str], np.ndarray]]:
-        """Parts of the words, many at a time: (number of the word, part, length)."""
-        every = (
-            (i, (WORD_START if a == 0 else "") + word[a : a + LONGEST_WORD])
-            for i, word in enumerate(words)
-            for a in range(0, len(word), LONGEST_WORD)
-        )
-        while some := list(islice(every, PARTS_AT_ONCE)):
+    def short_words(words: Iterable[str]) -> Iterator[tuple[np.ndarray, list[str], np.ndarray]]:
+        """The short words, many at a time: (number of the word, word, length)."""
+        every = ((i, WORD_START + word) for i, word in enumerate(words) if len(word) <= SHORT_WORD)
+        while some := list(islice(every, WORDS_AT_ONCE)):
             owner, parts = zip(*some)
             yield np.array(owner), parts, np.array([len(p) for p in parts])
 
+    def long_words(self, words: Iterable[str]) -> Iterator[tuple[int, int, Iterator[tuple]]]:
+        """The other words: (number of the word, length, its pieces as start, end and number)."""
+        for i, word in enumerate(words):
+            if len(word) > SHORT_WORD:
+                yield i, len(word) + 1, self.pieces_of(WORD_START + word)
+
+    def pieces_of(self, word: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for first in range(0, len(word), SEGMENT):
+            _, start, end, piece = self.arcs([word[first : first + SEGMENT + self.longest_piece]])
+            own = start < min(SEGMENT, len(word) - first)
+            yield start[own] + first, end[own] + first, piece[own]
+
+    def steady_forward(self, pieces: Iterable[tuple], size: int, width: int) -> np.ndarray:
+        """Like ``forward`` for one word of any length, as logarithms.  Every step divides by the
+        probability reached, so that nothing becomes too small to be a number.  ``pieces`` are
+        (start, end, probabilities), by start."""
+        reached, logs = np.zeros((size + self.longest_piece + 1, width)), np.zeros((size + 1, width))
+        reached[0] = 1.0
+        total = np.zeros(width)
+        for start, end, probs in pieces:
+            first, last = int(start[0]), int(start[-1])
+            edges = np.searchsorted(start, np.arange(first, last + 2))
+            for at, a, b in zip(range(first, last + 1), edges, edges[1:]):
+                total = total + np.log(reached[at])
+                logs[at] = total
+                reached[at + 1 : at + self.longest_piece + 1] /= reached[at]
+                reached[end[a:b]] += probs[a:b]
+        logs[size] = total + np.log(reached[size])
+        return logs
+
     def score_words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (row) in each language (column)."""
         total = np.zeros((len(words), len(self.languages)))
-        for owner, parts, sizes in self.parts(words):
+        for owner, parts, sizes in self.short_words(words):
             part, start, end, piece = self.arcs(parts)
             alpha = self.forward(part, start, end, self.probs[piece], sizes)
-            np.add.at(total, owner, np.log(alpha[np.arange(len(sizes)), sizes]))
+            total[owner] = np.log(alpha[np.arange(len(sizes)), sizes])
+        for i, size, pieces in self.long_words(words):
+            with_probs = ((start, end, self.probs[piece]) for start, end, piece in pieces)
+            total[i] = self.steady_forward(with_probs, size, len(self.languages))[size]
         return total
 
     def expected(self, words: Iterable[str], languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Share each word's count among its pieces, by the probability of the
         segmentations in the word's language: totals shaped like ``log_probs``."""
         totals = np.zeros(self.log_probs.shape)
-        for owner, parts, sizes in self.parts(words):
+        for owner, parts, sizes in self.short_words(words):
             part, start, end, piece = self.arcs(parts)
             language, size = languages[owner][part], sizes[part]
             probs = self.probs[piece, language]
@@ -154,6 +189,14 @@ class PieceModel:
             )[:, :, 0]
             share = counts[owner][part] * ahead[part, start] * probs * behind[part, size - end] / ahead[part, size]
             np.add.at(totals, (piece, language), share)
+        for i, size, pieces in self.long_words(words):
+            start, end, piece = map(np.concatenate, zip(*pieces))
+            probs = self.probs[piece, languages[i]][:, None]
+            back = np.argsort(size - end, kind="stable")
+            ahead = self.steady_forward([(start, end, probs)], size, 1)[:, 0]
+            behind = self.steady_forward([((size - end)[back], (size - start)[back], probs[back])], size, 1)[:, 0]
+            share = np.exp(ahead[start] + np.log(probs[:, 0]) + behind[size - end] - ahead[size])
+            np.add.at(totals, (piece, languages[i]), counts[i] * share)
         return totals
 
     def predict(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:

@@ -38,13 +38,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]")
+# Without one of these signs or words no span can stand there.
+ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]|\sat\s(?=[A-Za-z0-9-]+\sdot\s)")
 # What belongs to an address after a place inside its domain: the rest of the word and
 # further words, all after spaced dots or all after dots in another spelling.
 REST_OF_DOMAIN = re.compile(
-    r"[A-Za-z0-9-]+(?:\s\.\s[a-z0-9-]+)+"
+    r"[A-Za-z0-9-]+(?:\s(?:\.|dot)\s[a-z0-9-]+)+"
     r"|[A-Za-z0-9-]*(?:(?:\.|\s?[(\[](?:dot|\.)[)\]]\s?)[A-Za-z0-9-]+)*"
 )
+# How an address joins its name and its domain, and what a domain begins with.
+AT = re.compile(r"\s?(?:@|[(\[]at[)\]])\s?|\sat\s")
+HOST = re.compile(r"[A-Za-z0-9-]++(?:\.|\s\.\s|\sdot\s|\s?[(\[](?:dot|\.)[)\]]\s?)[A-Za-z0-9]")
 # Tagger windows: their length, how far each starts after the one before, and the
 # text on either side of an anchor that they cover.
 WINDOW = 64
@@ -137,8 +141,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
 
 def whole_addresses(text: str, spans: list[Span]) -> list[Span]:
-    """``spans`` in text order, with emails that begin or end inside a name or domain
-    widened to all of it, up to the spans beside them."""
+    """``spans`` in text order.  Emails that begin or end inside a name or domain are widened to
+    all of it, up to the spans beside them; words before the name are left out, as a name has
+    no white space, and so is what has no domain."""
     whole: list[Span] = []
     for n, (kind, start, end) in enumerate(spans):
         if kind == "email":
@@ -147,6 +152,10 @@ def whole_addresses(text: str, spans: list[Span]) -> list[Span]:
             while start > least and _in_name(text, start - 1):
                 start -= 1
             start, end = trimmed(text, start, max(end, REST_OF_DOMAIN.match(text, end, max(end, most)).end()))
+            joint = next((m.start() for m in AT.finditer(text, start, end) if HOST.match(text, m.end(), end)), start)
+            if joint == start:
+                continue
+            start = joint - len(text[start:joint].split()[-1])
         whole.append((kind, start, end))
     return whole
 
@@ -169,7 +178,7 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
 def plausible(kind: str, found: str) -> bool:
     """Whether a tagged span has what its kind can't do without, however it is written."""
     if kind == "email":
-        return re.search(r".@.|.[(\[]at[)\]].", found, re.DOTALL) is not None
+        return re.search(r".@.|.[(\[]at[)\]].|.\sat\s.+\sdot\s.", found, re.DOTALL) is not None
     if kind == "ip":
         numbers = re.findall("[0-9]+", found)
         return len(numbers) == 4 and _valid_ip(".".join(numbers))
