@@ -10,10 +10,10 @@ score table; a hub step does the same on the reversed edges with the new
 authorities.  The norm is taken over every receiver, including receivers that
 have no row in the score table, and is computed before the write-back.
 
-Scaling notes: the edge side is never gathered by key.  The score side is
-broadcast only when its row count, known from the run, is under the limit;
-otherwise the join shuffles and adaptive execution splits the partitions of
-hot accounts.  Sums are partial-aggregated map-side, so a followee holding a
+Scaling notes: the score side is broadcast when its size, known from the run, is
+under the limit.  Beyond that the edges are stored once by sender and once by
+receiver, hot accounts split (see ``edge_table``), and the rounds only shuffle
+scores.  Sums are partial-aggregated map-side, so a followee holding a
 tenth of all edges costs one partial row per map task.
 """
 
@@ -25,12 +25,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.edge_table import EdgeTable
 from graphloom.operators.graph import one_row
-from graphloom.runtime import RoundChain, Workspace, fits_broadcast, scalar
+from graphloom.runtime import RoundChain, Workspace, scalar
 
 NORMS = ("max", "sum_sqrt", "l2")
 SCORE_COLUMNS = ("id", "authority", "hub", "last_authority", "last_hub")
-# Bytes per broadcast row of (id, score), a generous estimate.
+# Bytes per broadcast row of (id, score) beside a string id, a generous estimate.
 _SCORE_ROW_BYTES = 48
 
 
@@ -78,19 +79,22 @@ def compact_edges(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
 
 
+def _size(scores: DataFrame, id_column: str = "id") -> tuple[int, int]:
+    """Number of rows of a score table, and bytes per row when it is broadcast."""
+    length = F.octet_length(F.col(id_column).cast("string"))
+    text = scores.schema[id_column].dataType.typeName() == "string"
+    row = scores.agg(F.count(F.lit(1)).alias("n"), (F.avg(length) if text else F.lit(0)).alias("length")).first()
+    return row["n"], _SCORE_ROW_BYTES + math.ceil(row["length"] or 0)
+
+
 def _raw_sums(
-    edges: DataFrame, scores: DataFrame, send: str, recv: str, value: str, n_scores: int | None
+    edges: DataFrame | EdgeTable, scores: DataFrame, send: str, recv: str, value: str, size: tuple[int, int] | None = None
 ) -> DataFrame:
     """``(id, raw)``: per receiver, the sum of the senders' ``value`` over edges."""
     senders = scores.select(F.col("id").alias(send), F.col(value).alias("_v"))
-    if n_scores is not None and fits_broadcast(n_scores, _SCORE_ROW_BYTES):
-        senders = F.broadcast(senders)
-    mult = F.col("mult") if "mult" in edges.columns else F.lit(1)
-    return (
-        edges.join(senders, send)
-        .groupBy(F.col(recv).alias("id"))
-        .agg(F.sum(F.col("_v") * mult).alias("raw"))
-    )
+    sent = edges.send(senders, send, *(size or ())) if isinstance(edges, EdgeTable) else edges.join(senders, send)
+    mult = F.col("mult") if "mult" in sent.columns else F.lit(1)
+    return sent.groupBy(F.col(recv).alias("id")).agg(F.sum(F.col("_v") * mult).alias("raw"))
 
 
 def _step(edges: DataFrame, scores: DataFrame, target: str, norm: str) -> DataFrame:
@@ -99,9 +103,9 @@ def _step(edges: DataFrame, scores: DataFrame, target: str, norm: str) -> DataFr
     The raw sums feed both the norm and the write-back, so they are written
     once instead of joining the edges twice."""
     if target == "authority":
-        raw = _raw_sums(edges, scores, "src", "dst", "hub", None)
+        raw = _raw_sums(edges, scores, "src", "dst", "hub")
     else:
-        raw = _raw_sums(edges, scores, "dst", "src", "authority", None)
+        raw = _raw_sums(edges, scores, "dst", "src", "authority")
     raw = Workspace(edges.sparkSession, "hits-step").materialize(raw, "sums")
     norm_value = scalar(raw.agg(norm_expr("raw", norm)))
     return scores.join(raw, "id", "left").select(
@@ -137,7 +141,7 @@ def score_deltas(scores: DataFrame) -> DataFrame:
 
 
 def _round(
-    edges: DataFrame, scores: DataFrame, norm: str, n_scores: int | None
+    edges: EdgeTable, scores: DataFrame, norm: str, size: tuple[int, int]
 ) -> tuple[DataFrame, list[DataFrame]]:
     """One HITS round with both norms found in a single pass.
 
@@ -145,12 +149,12 @@ def _round(
     authorities are ``norm_a`` times the true hub sums, so the hub norm and
     scale follow from scalars and one aggregate job yields both norms.
     Returns the new scores and the cached tables the caller releases."""
-    raw_a = _raw_sums(edges, scores, "src", "dst", "hub", n_scores).persist()
+    raw_a = _raw_sums(edges, scores, "src", "dst", "hub", size).persist()
     # Only receivers with a score row pass their authority on.
     held = scores.select("id").join(raw_a, "id", "left").select(
         "id", F.coalesce("raw", F.lit(0.0)).alias("authority")
     )
-    raw_h = _raw_sums(edges, held, "dst", "src", "authority", n_scores).persist()
+    raw_h = _raw_sums(edges, held, "dst", "src", "authority", size).persist()
     norms = one_row(
         raw_a.agg(norm_expr("raw", norm).alias("norm_a")),
         raw_h.agg(norm_expr("raw", norm).alias("norm_h")),
@@ -205,11 +209,11 @@ def hits(
     spark = edges.sparkSession
     ws = workspace or Workspace(spark, "hits")
     usable = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
-    graph = ws.materialize(compact_edges(usable), "edges").persist()
+    graph = EdgeTable(compact_edges(usable), ws)
     if scores is None:
         scores = init_scores(usable)
     current = ws.materialize(scores.select(*SCORE_COLUMNS), "scores")
-    n_scores = current.count()
+    size = _size(current)
     chain = RoundChain(ws, "scores", current)
     rounds, converged = 0, False
     for _ in range(max_iter):
@@ -218,7 +222,7 @@ def hits(
             "id", "authority", "hub",
             F.col("authority").alias("last_authority"), F.col("hub").alias("last_hub"),
         )
-        new_scores, cached = _round(graph, start, norm, n_scores)
+        new_scores, cached = _round(graph, start, norm, size)
         # The score table keeps its accounts, so its size is already known.
         current, _ = chain.advance(new_scores, count=False)
         for df in cached:
@@ -228,10 +232,59 @@ def hits(
             if d is not None and _within(d["authority_delta"], tol) and _within(d["hub_delta"], tol):
                 converged = True
                 break
-    graph.unpersist()
+    graph.release()
     ws.close(keep=(current,))
     return HitsResult(current, rounds, converged)
 
 
+def hits_by_graph(
+    edges: DataFrame, graph: str, max_iter: int = 20, norm: str = "max", workspace: Workspace | None = None
+) -> DataFrame:
+    """``(graph, id, authority, hub)``: HITS on every graph of an edge table on its own.
+
+    ``graph`` names the column of ``edges`` that tells the graphs apart.  All of them go
+    through each round together, each with its own norm, so many small graphs cost as much
+    as one large one.  Every endpoint starts at 1.0 and repeated edges count, as in ``hits``.
+
+    ``norm`` is ``"max"`` or ``"l2"``.  Both only scale a graph's scores, so authorities need
+    no norm before the last round; hubs are scaled every round to keep the numbers small."""
+    if max_iter <= 0:
+        raise ValueError("max_iter must be positive")
+    if norm not in ("max", "l2"):
+        raise ValueError(f"norm must be 'max' or 'l2', got {norm!r}")
+    ws = workspace or Workspace(edges.sparkSession, "hits-by-graph")
+    usable = edges.select(graph, "src", "dst").dropna()
+    table = EdgeTable(usable.groupBy(graph, "src", "dst").agg(F.count(F.lit(1)).alias("mult")), ws, (graph,))
+
+    def scaled_by_graph(sums: DataFrame, value: str) -> DataFrame:
+        norms = sums.groupBy(graph).agg(norm_expr(value, norm).alias("norm"))
+        return sums.join(norms, graph).withColumn(value, F.col(value) / F.col("norm")).drop("norm")
+
+    def summed(values: DataFrame, send: str, recv: str, value: str, result: str, size: tuple[int, int]) -> DataFrame:
+        sent = table.send(values, send, *size)
+        return sent.groupBy(graph, recv).agg(F.sum(F.col(value) * F.col("mult")).alias(result))
+
+    hubs = ws.materialize(table.edges.select(graph, "src", F.lit(1.0).alias("hub")).distinct(), "hubs")
+    senders, receivers = _size(hubs, "src"), _size(table.edges.select(graph, "dst").distinct(), "dst")
+    for round_no in range(1, max_iter + 1):
+        authorities = summed(scaled_by_graph(hubs, "hub"), "src", "dst", "hub", "authority", senders)
+        if round_no == max_iter:
+            authorities = ws.materialize(authorities, "authorities")
+        before, hubs = hubs, ws.materialize(
+            summed(authorities, "dst", "src", "authority", "hub", receivers), "hubs"
+        )
+        ws.drop(before)
+    table.release()
+    authority = scaled_by_graph(authorities, "authority").withColumnRenamed("dst", "id")
+    hub = scaled_by_graph(hubs, "hub").withColumnRenamed("src", "id")
+    zero = F.lit(0.0)
+    scores = authority.join(hub, [graph, "id"], "full").select(
+        graph, "id", F.coalesce("authority", zero).alias("authority"), F.coalesce("hub", zero).alias("hub")
+    )
+    found = ws.materialize(scores, "scores")
+    ws.close(keep=(found,))
+    return found
+
+
 def _within(delta: float | None, tol: float) -> bool:
     return delta is None or delta <= tol

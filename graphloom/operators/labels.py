@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.runtime import maybe_broadcast
+from graphloom.operators.edge_table import EdgeTable
 
 DEFAULT_THRESHOLD = 0.75
 DEFAULT_EPSILON = 1e-9
@@ -71,7 +71,7 @@ def balance_labels(
 
 
 def propagate_labels(
-    arcs: DataFrame,
+    arcs: DataFrame | EdgeTable,
     memberships: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     epsilon: float = DEFAULT_EPSILON,
@@ -81,13 +81,14 @@ def propagate_labels(
     neighbours held, then balances the sums.  A vertex's own labels count only
     through a self-loop; vertices receiving nothing get no row.
 
-    With ``state_rows`` (the membership row count) known and small enough,
-    the memberships are broadcast so the arcs are not shuffled; otherwise the
-    join shuffles and adaptive execution splits a hub's partition."""
+    Jobs of many rounds pass their arcs as an ``EdgeTable``, which is never
+    shuffled again, and ``state_rows``, the number of memberships, so that few of
+    them are broadcast."""
     state = memberships.select(F.col("id").alias("src"), "label", "weight")
-    if state_rows is not None:
-        state = maybe_broadcast(state, state_rows, 32)
-    sent = arcs.select("src", "dst").join(state, "src")
+    if isinstance(arcs, EdgeTable):
+        sent = arcs.send(state, "src", state_rows, 32)
+    else:
+        sent = arcs.select("src", "dst").join(state, "src")
     received = sent.groupBy(F.col("dst").alias("id"), "label").agg(F.sum("weight").alias("weight"))
     return balance_labels(received, threshold, epsilon)
 

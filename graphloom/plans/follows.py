@@ -234,6 +234,48 @@ def community_leaders(spark: SparkSession, data_dir: str, rounds: int = 20) -> D
     return community_leaders_of(memberships, scores, edges)
 
 
+def monthly_authorities(spark: SparkSession, data_dir: str, rounds: int = 20, top: int = 10) -> DataFrame:
+    """The accounts that each month's new follows make most authoritative, and the place each
+    had in the month before.  Every calendar month (UTC) is a graph of its own."""
+    raw = read_table(spark, data_dir, "follow_edges", "follower_id", "followee_id", "followed_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("followed_at") / 86400).cast("int"))
+    edges = raw.select(F.trunc(day, "month").alias("month"), F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
+    ws = Workspace(spark, "monthly-authorities")
+    scores = hits_ops.hits_by_graph(edges, "month", rounds)
+    # Ranks over all months at once, less what the months before hold: no month is sorted in one task.
+    order = [F.col("month"), -F.round("authority", 9), F.col("id")]
+    placed = ws.materialize(ranking.consecutive_rank(scores.drop("hub"), order, "place", ws), "ranks")
+    firsts = placed.groupBy("month").agg((F.min("place") - 1).alias("before"))
+    ranked = placed.join(firsts, "month").withColumn("rank", F.col("place") - F.col("before"))
+    previous = ranked.select(F.add_months("month", 1).alias("month"), "id", F.col("rank").alias("previous_rank"))
+    return (
+        ranked.where(F.col("rank") <= top)
+        .join(previous, ["month", "id"], "left")
+        .select("month", F.col("rank").cast("int").alias("rank"), "id", "authority", "previous_rank")
+    )
+
+
+def group_authorities(spark: SparkSession, data_dir: str, rounds: int = 20, top: int = 10) -> DataFrame:
+    """Whom each declared group should follow: the accounts outside it that link analysis of its
+    members' follows finds most authoritative."""
+    groups = read_table(spark, data_dir, "seed_groups", "group_id", "members")
+    members = groups.select("group_id", F.explode("members").alias("src")).dropna().distinct()
+    ws = Workspace(spark, "group-authorities")
+    edges = ws.materialize(follow_edges(spark, data_dir).join(members, "src"), "edges")
+    scores = hits_ops.hits_by_graph(edges, "group_id", rounds)
+    followers = edges.distinct().groupBy("group_id", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
+    outside = scores.join(followers, ["group_id", "id"]).join(
+        members.withColumnRenamed("src", "id"), ["group_id", "id"], "left_anti"
+    )
+    # Spark keeps only each task's best rows of a group before it brings them together.
+    best = Window.partitionBy("group_id").orderBy(F.round("authority", 9).desc(), "id")
+    return (
+        outside.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= top)
+        .select("group_id", "rank", "id", "authority", "followers")
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the follow-graph jobs return; the tests compare the jobs with it.
 FOLLOW_EDGES_CTE = """

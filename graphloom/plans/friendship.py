@@ -20,6 +20,7 @@ from graphloom.operators.detection import (
     resume_communities as run_resume,
     with_run_info,
 )
+from graphloom.operators.edge_table import EdgeTable
 from graphloom.operators.graph import one_row
 from graphloom.plans.outputs import output_dir, write_run_info, write_table
 from graphloom.runtime import Workspace
@@ -186,12 +187,15 @@ def propagate_labels(
 def propagate_rounds(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
     """Seed from clique cores and run exactly ``rounds`` propagation rounds."""
     ws = Workspace(spark, "propagate-rounds")
-    arcs = ws.materialize(friend_graph(spark, data_dir).select("src", "dst"), "arcs").persist()
-    state = ws.materialize(label_ops.seed_labels(graph_ops.vertices(arcs), _cores(spark, arcs, ws)), "seeds")
+    table = EdgeTable(friend_graph(spark, data_dir).select("src", "dst"), ws)
+    cores = _cores(spark, table.edges, ws)
+    state = ws.materialize(label_ops.seed_labels(graph_ops.vertices(table.edges), cores), "seeds")
     for _ in range(rounds):
-        nxt = ws.materialize(label_ops.propagate_labels(arcs, state), "memberships")
+        nxt = ws.materialize(label_ops.propagate_labels(table, state, state_rows=state.count()), "memberships")
         ws.drop(state)
         state = nxt
+    table.release()
+    ws.close(keep=(state,))
     return state
 
 

@@ -58,7 +58,8 @@ class Workspace:
         self.spark = spark
         self.base = f"{checkpoint_root(spark)}/graphloom-{name}-{uuid.uuid4().hex}"
         self._n = 0
-        self._paths: dict[int, str] = {}
+        # The tables written, by the identity of their DataFrame, which is held so that it stays theirs.
+        self._tables: dict[int, tuple[DataFrame, str, str | None]] = {}
 
     def path(self, tag: str) -> str:
         self._n += 1
@@ -68,23 +69,36 @@ class Workspace:
         """Write ``df`` as Parquet and return a DataFrame reading it back."""
         path = self.path(tag)
         df.write.mode("errorifexists").parquet(path)
-        out = self.spark.read.parquet(path)
-        self._paths[id(out)] = path
-        return out
+        return self._hold(self.spark.read.parquet(path), path)
+
+    def materialize_by(self, df: DataFrame, tag: str, *keys: str) -> DataFrame:
+        """Like ``materialize``, with the rows stored by a hash of ``keys``.  A join on these keys
+        reads the table as it lies and shuffles only its other side.
+
+        The layout is recorded in the session's catalog until the table is dropped."""
+        path, name = self.path(tag), f"graphloom_{uuid.uuid4().hex}"
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).option("path", path).saveAsTable(name)
+        return self._hold(self.spark.table(name), path, name)
+
+    def _hold(self, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+        self._tables[id(df)] = df, path, name
+        return df
 
     def drop(self, df: DataFrame | None) -> None:
         """Delete the files behind a table this workspace wrote."""
-        if df is None:
-            return
-        path = self._paths.pop(id(df), None)
+        _, path, name = self._tables.pop(id(df), (None, None, None))
+        if name is not None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if path is not None:
             _delete(self.spark, path)
 
     def close(self, keep: tuple[DataFrame, ...] = ()) -> None:
         """Delete every table of this run except those in ``keep``."""
         kept = {id(df) for df in keep}
-        for key in [k for k in self._paths if k not in kept]:
-            _delete(self.spark, self._paths.pop(key))
+        for key, (df, _, _) in list(self._tables.items()):
+            if key not in kept:
+                self.drop(df)
 
 
 class RoundChain:
