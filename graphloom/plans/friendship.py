@@ -50,6 +50,26 @@ def quarantine_edge_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_table(bad, output_dir(spark, "edge-quarantine", out_dir), "quarantined_lines")
 
 
+def load_edge_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the friendship edge text files below ``folder`` as one graph.
+
+    A file with a bad line is skipped whole and reported, without failing the job.  Writes the
+    graph's distinct ``arcs`` and the returned ``file_report``: each file's lines, bad lines,
+    whether it was loaded, and its own distinct arcs."""
+    ws = Workspace(spark, "edge-folder")
+    report, arcs = edge_files.file_arcs(ws.materialize(edge_files.read_edge_folder(spark, folder), "lines"))
+    arcs = ws.materialize(arcs, "file-arcs")
+    out = output_dir(spark, "edge-folder", out_dir)
+    write_table(arcs.select("src", "dst", F.lit(1).alias("weight")).distinct(), out, "arcs")
+    counts = arcs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_arcs"))
+    loaded = report.join(counts, "file_name", "left").select(
+        "file_name", "n_lines", "n_bad", (F.col("n_bad") == 0).alias("loaded"), F.coalesce("n_arcs", F.lit(0)).alias("n_arcs")
+    )
+    written = write_table(loaded, out, "file_report")
+    ws.close()
+    return written
+
+
 def load_clean_edge_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate all files, write the skipped ones and the arc table of the rest."""
     lines = friend_lines(spark, data_dir)

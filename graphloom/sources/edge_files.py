@@ -35,6 +35,40 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_edge_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, line)`` of all text files below ``folder``, which names are relative to.
+
+    On disk a line ends at a line feed, a carriage return or both, so neither is part of a line.
+    An empty file has no rows.  Files whose name begins with a dot or an underscore are left out,
+    as Spark takes them for its own."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    base = path.getFileSystem(conf).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    # The path is written as a URL, in which a plus sign stands for itself.
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(F.substring_index(whole, base, -1).alias("file_name"), F.col("value").alias("line"))
+
+
+def file_arcs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A report on each file of ``(file_name, line)`` rows, and the distinct arcs of each file
+    without a bad line as ``(file_name, src, dst)``.
+
+    The report has ``file_name``, ``n_lines`` and ``n_bad``."""
+    line = F.col("line")
+    checked = lines.select(
+        "file_name",
+        bad_line_reason(line).isNotNull().alias("is_bad"),
+        field_id(line, 0).alias("src"),
+        field_id(line, 1).alias("dst"),
+    )
+    report = checked.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("is_bad").alias("n_bad"))
+    good = checked.join(report.where("n_bad = 0").select("file_name"), "file_name", "left_semi")
+    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return report, good.select("file_name", F.inline(ways)).distinct()
+
+
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """Distinct undirected arcs of the text edge files under ``path``.
 

@@ -95,3 +95,33 @@ def test_text_files_round_trip(spark, tmp_path):
     out = str(tmp_path / "edges")
     write_edge_list(edges, out)
     assert arcs(edge_files.read_edge_list(spark, out)) == arcs(symmetrize(edges))
+
+
+def test_folder_of_text_files(spark, tmp_path):
+    from graphloom.plans.friendship import load_edge_folder
+
+    files = {
+        "plain.tsv": b"1\t2\n2\t1\n0012\t5\textra\n7\t7\n",
+        "deep/er/windows ends+100%.tsv": b"1\t2\r\n2\t3\r\n",
+        "old ends.tsv": b"3\t4\r4\t5",
+        "bad.tsv": b"8\t9\n\nsrc\tdst\n",
+        "empty.tsv": b"",
+        "\u00e9\u4e2d.tsv": b"-1\t99999999999999999999\n",
+    }
+    for name, data in files.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    report = load_edge_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(map(tuple, report.collect())) == sorted(
+        [
+            ("plain.tsv", 4, 0, True, 5),
+            ("deep/er/windows ends+100%.tsv", 2, 0, True, 4),
+            ("old ends.tsv", 2, 0, True, 4),
+            ("bad.tsv", 3, 2, False, 0),
+            ("\u00e9\u4e2d.tsv", 1, 1, False, 0),
+        ]
+    )
+    pairs = {(1, 2), (12, 5), (7, 7), (2, 3), (3, 4), (4, 5)}
+    want = sorted({(a, b, 1) for a, b in pairs} | {(b, a, 1) for a, b in pairs})
+    assert arcs(spark.read.parquet(str(tmp_path / "out" / "arcs"))) == want
