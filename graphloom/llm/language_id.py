@@ -302,8 +302,13 @@ def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """``documents`` without those whose language can't be told.  A model without
-    languages tells nothing apart, so then only texts without a letter go."""
+    """``documents`` without those whose language can't be told.  A missing ``lang`` is filled
+    with the language found; others stay as given.  A model without languages tells nothing
+    apart, so then only texts without a letter go."""
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(language_of(documents, model)["lang_pred"] != UNDETERMINED)
+    found = "__language"
+    named = documents.withColumn(found, language_of(documents, model)["lang_pred"]).where(F.col(found) != UNDETERMINED)
+    if "lang" in documents.columns:
+        named = named.withColumn("lang", F.coalesce("lang", found))
+    return named.drop(found)

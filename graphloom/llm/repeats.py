@@ -284,13 +284,15 @@ def remove_repeats(
     ws = workspace or Workspace(documents.sparkSession, "repeats")
     finds = _finds(_texts(documents, id_column, text_column), _checked(window), ws)
     covered = finds.select("id", "version", "start", (F.col("stop") + window - 1).alias("stop"))
-    parts = ws.materialize(_by_document(_merged(covered, "id", "version")), "removed")
-    parts = parts.toDF("__id", "__version", "__parts")
+    removed = ws.materialize(_by_document(_merged(covered, "id", "version")), "removed")
+    if workspace is None:
+        ws.close(keep=(removed,))
+    parts = removed.toDF("__id", "__version", "__parts")
 
     @F.pandas_udf("text string, n_words bigint, n_removed bigint")
-    def cut(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, parts in zip(texts, removed):
+        for text, parts in zip(texts, repeated):
             words = [] if text is None else text.encode("utf-8", "replace").split()
             kept, at = [], 0
             for start, stop in sorted((p["start"], p["stop"]) for p in (parts if parts is not None else ())):

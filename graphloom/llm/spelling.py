@@ -84,7 +84,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
 
 def follow_forms(forms: DataFrame, workspace: Workspace) -> DataFrame:
     """(word, root) from (word, form): the end of each word's chain of forms.  The way left
-    is halved in each round."""
+    is halved in each round.  A column ``moved`` is left over."""
     roots = workspace.materialize(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
@@ -95,7 +95,7 @@ def follow_forms(forms: DataFrame, workspace: Workspace) -> DataFrame:
             "roots",
         )
         workspace.drop(roots)
-        roots = moved.select("word", "root")
+        roots = moved
         if moved.where("moved").isEmpty():
             return roots
 
@@ -136,6 +136,8 @@ def group_variants(
         "judged",
     )
     roots = follow_forms(judged.where("form is not null"), ws)
+    if workspace is None:
+        ws.close(keep=(judged, roots))
     return judged.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
