@@ -19,7 +19,8 @@ MOST_DIFFERING_BITS = 4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those that are null or hold no letter.
+    """Drop documents whose language can't be told, those that are null or hold no letter, and
+    fill in the language of those that have no label.
 
     The model learns from the documents that carry a language label; without any
     label nothing can be told and every document with a letter stays."""
