@@ -32,9 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-# Signs such as ½, ² and Ⅷ count as word characters but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 UNDETERMINED = "und"
 # Words up to this length are scored together; the product of so many small
@@ -59,7 +57,11 @@ def load_pieces(path: str) -> dict[str, int]:
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return WORD.findall((text or "").lower())
+    words = WORD.findall((text or "").lower())
+    if words and not "".join(words).isalpha():
+        # Signs such as ½, ² and Ⅷ count as word characters but are no letters.
+        words = [run for w in words for run in "".join(c if c.isalpha() else " " for c in w).split()]
+    return words
 
 
 class WordNumbers(dict):
