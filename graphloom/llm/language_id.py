@@ -291,7 +291,8 @@ def language_of(documents: DataFrame, model: PieceModel) -> Column:
         for texts in batches:
             yield pd.DataFrame(local.predict(texts), columns=["lang_pred", "lang_score"])
 
-    return predict(documents["text"])
+    # Marked so that Spark predicts once for a column that is both filtered by and returned.
+    return predict.asNondeterministic()(documents["text"])
 
 
 def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
