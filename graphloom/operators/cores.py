@@ -4,13 +4,12 @@ The greedy definition is sequential: visit candidate seeds (degree >= K) by
 priority; an unclaimed seed A takes its unclaimed candidate neighbour B of
 highest priority, grows a clique from the edge (A, B), and claims its members.
 
-Here the same result is reached as the fixed point of parallel rounds.  Every
-seed that no *earlier* seed has claimed proposes its partner and clique at
-once; claims are then rebuilt from the proposals alone, each member recording
-its earliest proposer.  A seed's proposal depends only on claims by earlier
-seeds, so by induction on the visiting order the rounds settle on exactly the
-sequential cores.  Each round is a handful of joins and aggregates; no task
-ever holds the graph.
+Here the same result is reached by neighbourhood.  A seed only claims itself and
+its neighbours, so it can go ahead as soon as no earlier open seed reaches it or
+the partner it would take; distant parts of the graph do not wait for each other.
+Each round lets all such seeds claim their cliques and removes what is claimed.
+No clique is grown in vain, and late rounds only work on what is left.  Each round
+is a handful of joins and aggregates; no task ever holds the graph.
 
 Clique growth from an edge (a, b) starts from the common neighbours of a and
 b and repeatedly takes the smallest remaining one, dropping candidates not
@@ -22,7 +21,7 @@ iterated joins, so no candidate list is ever capped or gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions.ordering import seed_priority
@@ -33,10 +32,6 @@ from graphloom.runtime import Workspace, maybe_broadcast
 DEFAULT_MIN_DEGREE = 3
 # Largest common-neighbour list a pair grows in a single array pass.
 DEFAULT_MAX_ARRAY = 1000
-# Candidate pairs up to which all cliques are grown up front in one batch.
-DEFAULT_EAGER_LIMIT = 2_000_000
-# Rounds after which the candidate arcs of settled seeds are left out for good.
-TRIM_ROUNDS = 8
 
 
 def candidates(
@@ -162,7 +157,7 @@ def _grow_in_arrays(arcs: DataFrame, cn: DataFrame, deg: DataFrame) -> DataFrame
         "cands",
         _empty_like("a"),
         lambda acc, x: F.when(
-            F.forall(acc, lambda m: F.array_contains(x["lower"], m)), F.array_append(acc, x["c"])
+            F.size(F.array_intersect(x["lower"], acc)) == F.size(acc), F.array_append(acc, x["c"])
         ).otherwise(acc),
     )
     return lists.select("a", "b", chosen.alias("chosen"))
@@ -230,110 +225,73 @@ def grow_cliques(
     return out.withColumn("size", F.size("members").cast("bigint"))
 
 
+def ready_seeds(options: DataFrame) -> DataFrame:
+    """``(a, pa, b)``: open seeds whose turn has come, each with its partner.
+
+    ``options`` holds ``(a, pa, b, pb)``, each open seed with the later candidates it
+    can still take.  A seed is ready when no open seed before it reaches it or its
+    best option.  The earliest open seed always is, so the rounds end."""
+    reached = options.groupBy("b").agg(F.min("pa").alias("first"))
+    best = options.groupBy("a", "pa").agg(F.min(F.struct("pb", "b")).alias("best"))
+    return (
+        best.select("a", "pa", F.col("best.b").alias("b"))
+        .join(reached.select(F.col("b").alias("a")), "a", "left_anti")
+        .join(reached, "b")
+        .where(F.col("first") == F.col("pa"))
+        .select("a", "pa", "b")
+    )
+
+
 def rough_cores(
     arcs: DataFrame,
     min_degree: int = DEFAULT_MIN_DEGREE,
     tie_break: str = "id",
     max_array: int = DEFAULT_MAX_ARRAY,
     workspace: Workspace | None = None,
-    eager_limit: int = DEFAULT_EAGER_LIMIT,
 ) -> DataFrame:
     """``(core_id, members, size)``: the greedy, possibly overlapping clique cores.
 
-    ``core_id`` is the partner B of the seed A whose clique formed the core.
-
-    The rounds always end: every round settles at least the earliest seed whose
-    claims still moved, and all seeds before it.  Settled seeds keep their
-    proposals and claims and take no further part, so late rounds only work on
-    what is left.
-
-    Cliques depend only on the pair, not on claims.  When there are at most
-    ``eager_limit`` candidate pairs, all their cliques are grown in one batch
-    before the rounds (fewer, larger jobs); above it, each round grows only
-    the pairs newly proposed, so the work follows the proposals."""
+    ``core_id`` is the partner B of the seed A whose clique formed the core."""
     spark = arcs.sparkSession
     ws = workspace or Workspace(spark, "cores")
     deg = ws.materialize(degrees(arcs), "degrees")
     cand = ws.materialize(candidates(arcs, min_degree, tie_break, deg), "candidates")
     # A partner is always later than its seed: an earlier unclaimed neighbour
-    # would already have claimed itself.  Keeping only later partners halves
-    # the candidate arcs without changing the fixed point.
+    # would already have claimed itself.
     options = ws.materialize(
-        candidate_arcs(cand, arcs).where(F.col("pa") < F.col("pb")), "candidate-arcs"
+        candidate_arcs(cand, arcs).where(F.col("pa") < F.col("pb")).drop("b_degree"), "options"
     )
-    id_type = cand.schema["id"].dataType.simpleString()
-    priority = cand.schema["priority"].dataType
-    claims = spark.createDataFrame([], f"id {id_type}, claimed_at {priority.simpleString()}")
-    proposals = spark.createDataFrame([], f"a {id_type}, pa {priority.simpleString()}, b {id_type}")
-    cliques = spark.createDataFrame([], f"a {id_type}, b {id_type}, members array<{id_type}>")
-    eager = options.count() <= eager_limit
-    if eager:
-        cliques = ws.materialize(
-            grow_cliques(arcs, options.select("a", "b"), deg, max_array, ws).select("a", "b", "members"),
-            "cliques",
-        )
-    settled = None
-    rounds = 0
+    grown: list[DataFrame] = []
     while True:
-        rounds += 1
-        # Proposals of seeds that no earlier seed has claimed, to partners that none has.
-        open_options = (
-            options.join(claims.withColumnRenamed("id", "a"), "a", "left")
-            .where(F.col("claimed_at").isNull() | (F.col("claimed_at") >= F.col("pa")))
-            .drop("claimed_at")
-            .join(claims.withColumnRenamed("id", "b"), "b", "left")
-            .where(F.col("claimed_at").isNull() | (F.col("claimed_at") >= F.col("pa")))
-        )
-        made = (
-            open_options.groupBy("a", "pa")
-            .agg(F.min(F.struct("pb", "b")).alias("best"))
-            .select("a", "pa", F.col("best.b").alias("b"))
-        )
-        current = ws.materialize(made.unionByName(proposals.where(_settled("pa", settled))), "proposals")
-        ws.drop(proposals)
-        proposals = current
-        if not eager:
-            new_pairs = proposals.select("a", "b").join(cliques.select("a", "b"), ["a", "b"], "left_anti")
-            if not new_pairs.isEmpty():
-                grown = grow_cliques(arcs, new_pairs, deg, max_array, ws).select("a", "b", "members")
-                merged = ws.materialize(cliques.unionByName(grown), "cliques")
-                ws.drop(cliques)
-                cliques = merged
-        moving = proposals.where(~_settled("pa", settled)).join(cliques, ["a", "b"])
-        new_claims = ws.materialize(
-            moving.select(F.explode("members").alias("id"), F.col("pa").alias("claimed_at"))
-            .unionByName(claims.where(_settled("claimed_at", settled)))
-            .groupBy("id")
-            .agg(F.min("claimed_at").alias("claimed_at")),
-            "claims",
-        )
-        # The earliest claim that this round changed; seeds up to it will propose the same again.
-        earliest = (
-            new_claims.withColumnRenamed("claimed_at", "now")
-            .join(claims.withColumnRenamed("claimed_at", "before"), "id", "full")
-            .where(~F.col("now").eqNullSafe(F.col("before")))
-            .agg(F.min(F.least("now", "before")).alias("p"))
-            .first()["p"]
-        )
-        ws.drop(claims)
-        claims = new_claims
-        if earliest is None:
+        seeds = ws.materialize(ready_seeds(options), "seeds")
+        if seeds.isEmpty():
             break
-        settled = F.struct(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(priority.fields, earliest)]
+        scratch = Workspace(spark, "cliques")
+        cliques = grow_cliques(arcs, seeds, deg, max_array, scratch).join(seeds, ["a", "b"])
+        cliques = ws.materialize(cliques.select("pa", F.col("b").alias("core_id"), "members", "size"), "cores")
+        scratch.close()
+        grown.append(cliques)
+        claims = (
+            cliques.select(F.explode("members").alias("id"), "pa").groupBy("id").agg(F.min("pa").alias("claimed_at"))
         )
-        left = options.where(F.col("pa") > settled)
-        if rounds % TRIM_ROUNDS == 0:
-            left = ws.materialize(left, "candidate-arcs")
-            ws.drop(options)
+        # A seed is done once it or an earlier one has claimed it, and so is an option.
+        left = options
+        for end in ("a", "b"):
+            left = (
+                left.join(claims.withColumnRenamed("id", end), end, "left")
+                .where(F.col("claimed_at").isNull() | (F.col("claimed_at") > F.col("pa")))
+                .drop("claimed_at")
+            )
+        left = ws.materialize(left, "options")
+        ws.drop(options)
+        ws.drop(seeds)
         options = left
-    out = ws.materialize(proposals.join(cliques, ["a", "b"]), "cores")
-    return out.select(F.col("b").alias("core_id"), "members", F.size("members").cast("bigint").alias("size"))
-
-
-def _settled(column: str, settled: Column | None) -> Column:
-    """Whether a priority is among the settled ones; none is before the first round ends."""
-    return F.lit(False) if settled is None else F.col(column) <= settled
+    for table in (deg, cand, options, seeds):
+        ws.drop(table)
+    if not grown:
+        id_type = arcs.schema["src"].dataType.simpleString()
+        return spark.createDataFrame([], f"core_id {id_type}, members array<{id_type}>, size bigint")
+    return ws.together(grown).select("core_id", "members", "size")
 
 
 def core_memberships(cores: DataFrame) -> DataFrame:

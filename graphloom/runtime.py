@@ -81,6 +81,10 @@ class Workspace:
         df.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).option("path", path).saveAsTable(name)
         return self._hold(self.spark.table(name), path, name)
 
+    def together(self, tables: list[DataFrame]) -> DataFrame:
+        """Read several tables of one schema that ``materialize`` wrote as one, in a single scan."""
+        return self.spark.read.parquet(*[self._tables[id(df)][1] for df in tables])
+
     def _hold(self, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
         self._tables[id(df)] = df, path, name
         return df

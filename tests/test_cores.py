@@ -46,8 +46,8 @@ def test_rough_cores_match_sequential_model_on_random_graphs(spark):
         a = arcs_of(spark, edges)
         expected = models.rough_cores(arc_list(spark, edges))
         assert core_dict(cores.rough_cores(a)) == expected, trial
-        # Growing cliques round by round, only for newly proposed pairs.
-        assert core_dict(cores.rough_cores(a, eager_limit=0)) == expected, trial
+        # Growing every clique by joins, as for pairs with very many candidates.
+        assert core_dict(cores.rough_cores(a, max_array=0)) == expected, trial
 
 
 def test_grow_cliques_row_path_equals_array_path(spark):
@@ -84,10 +84,41 @@ def test_common_neighbors_ignore_self_loops(spark):
     assert got == [(1, 2, 3)]
 
 
-@pytest.mark.parametrize("eager_limit", [cores.DEFAULT_EAGER_LIMIT, 0])
-def test_ladder_settles_one_seed_at_a_time(spark, eager_limit):
+def ladder(start, n):
     """Equal degrees with ties by id: each seed has to wait for the one before it."""
-    n = 14 if eager_limit else 9
-    edges = [(i, j) for i in range(n) for j in (i + 1, i + 2) if j < n]
-    got = core_dict(cores.rough_cores(arcs_of(spark, edges), eager_limit=eager_limit))
-    assert got == models.rough_cores(arc_list(spark, edges))
+    return [(start + i, start + j) for i in range(n) for j in (i + 1, i + 2) if j < n]
+
+
+def test_ladder_settles_one_seed_at_a_time(spark):
+    edges = ladder(0, 14)
+    assert core_dict(cores.rough_cores(arcs_of(spark, edges))) == models.rough_cores(arc_list(spark, edges))
+
+
+def test_separate_ladders_settle_side_by_side(spark, monkeypatch):
+    batches = []
+
+    def recorded(arcs, pairs, *args):
+        batches.append([(r.a, r.b) for r in pairs.collect()])
+        return grow(arcs, pairs, *args)
+
+    grow = cores.grow_cliques
+    monkeypatch.setattr(cores, "grow_cliques", recorded)
+    alone = ladder(0, 11)
+    core_dict(cores.rough_cores(arcs_of(spark, alone)))
+    rounds = len(batches)
+    batches.clear()
+    both = alone + ladder(100, 11)
+    found = core_dict(cores.rough_cores(arcs_of(spark, both)))
+    assert found == models.rough_cores(arc_list(spark, both))
+    assert len(batches) == rounds
+    # Each clique is grown once, when it is certain to become a core.
+    assert sum(len(pairs) for pairs in batches) == len(found)
+
+
+def test_core_memberships_list_each_member_of_each_core(spark):
+    found = spark.createDataFrame(
+        [(2, [1, 2, 3]), (7, [3, 7]), (9, [])], "core_id bigint, members array<bigint>"
+    )
+    got = cores.core_memberships(found)
+    assert got.columns == ["id", "core_id"]
+    assert sorted(map(tuple, got.collect())) == [(1, 2), (2, 2), (3, 2), (3, 7), (7, 7)]
