@@ -129,12 +129,11 @@ def _empty_like(column: str):
     return F.filter(F.array(column), lambda x: F.lit(False))
 
 
-def _grow_in_arrays(arcs: DataFrame, cn: DataFrame, deg: DataFrame) -> DataFrame:
+def _grow_in_arrays(oriented: DataFrame, cn: DataFrame) -> DataFrame:
     """Cliques ``(a, b, chosen)`` for pairs whose candidates fit in one array."""
-    oe = oriented_edges(arcs, deg)
     # Edges among each pair's candidates, found from the lower-rank endpoint.
     inner = (
-        cn.join(oe.select(F.col("u").alias("neighbor"), F.col("v").alias("other")), "neighbor")
+        cn.join(oriented.select(F.col("u").alias("neighbor"), F.col("v").alias("other")), "neighbor")
         .join(
             cn.select("a", "b", F.col("neighbor").alias("other")),
             ["a", "b", "other"],
@@ -199,14 +198,18 @@ def grow_cliques(
     deg: DataFrame | None = None,
     max_array: int = DEFAULT_MAX_ARRAY,
     workspace: Workspace | None = None,
+    oriented: DataFrame | None = None,
 ) -> DataFrame:
     """``(a, b, members, size)``: the greedy maximal clique grown from each pair.
 
-    Members are ascending and distinct and always include a and b."""
+    Members are ascending and distinct and always include a and b.  Callers that grow
+    cliques repeatedly pass the graph's ``oriented_edges``, so that they are found once."""
     spark = arcs.sparkSession
     ws = workspace or Workspace(spark, "cliques")
     if deg is None:
         deg = degrees(arcs)
+    if oriented is None:
+        oriented = oriented_edges(arcs, deg)
     pairs = pairs.select("a", "b")
     cn = ws.materialize(common_neighbors(arcs, pairs, deg), "common-neighbors")
     sizes = cn.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
@@ -215,11 +218,11 @@ def grow_cliques(
         large = ws.materialize(sizes.where(F.col("n") > max_array).select("a", "b"), "large-pairs")
         cn_small = cn.join(maybe_broadcast(large, n_large, 32), ["a", "b"], "left_anti")
         cn_large = cn.join(maybe_broadcast(large, n_large, 32), ["a", "b"], "left_semi")
-        grown = _grow_in_arrays(arcs, cn_small, deg).unionByName(
+        grown = _grow_in_arrays(oriented, cn_small).unionByName(
             _grow_by_rounds(arcs, cn_large, n_large, ws)
         )
     else:
-        grown = _grow_in_arrays(arcs, cn, deg)
+        grown = _grow_in_arrays(oriented, cn)
     members = F.array_sort(F.concat(F.array("a", "b"), F.coalesce("chosen", _empty_like("a"))))
     out = pairs.join(grown, ["a", "b"], "left").select("a", "b", members.alias("members"))
     return out.withColumn("size", F.size("members").cast("bigint"))
@@ -261,13 +264,14 @@ def rough_cores(
     options = ws.materialize(
         candidate_arcs(cand, arcs).where(F.col("pa") < F.col("pb")).drop("b_degree"), "options"
     )
+    oriented = ws.materialize(oriented_edges(arcs, deg), "oriented")
     grown: list[DataFrame] = []
     while True:
         seeds = ws.materialize(ready_seeds(options), "seeds")
         if seeds.isEmpty():
             break
         scratch = Workspace(spark, "cliques")
-        cliques = grow_cliques(arcs, seeds, deg, max_array, scratch).join(seeds, ["a", "b"])
+        cliques = grow_cliques(arcs, seeds, deg, max_array, scratch, oriented).join(seeds, ["a", "b"])
         cliques = ws.materialize(cliques.select("pa", F.col("b").alias("core_id"), "members", "size"), "cores")
         scratch.close()
         grown.append(cliques)
@@ -286,7 +290,7 @@ def rough_cores(
         ws.drop(options)
         ws.drop(seeds)
         options = left
-    for table in (deg, cand, options, seeds):
+    for table in (deg, cand, oriented, options, seeds):
         ws.drop(table)
     if not grown:
         id_type = arcs.schema["src"].dataType.simpleString()
