@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.components import connected_components as components_of
 from graphloom.plans.friendship import load_clean_edge_files
+from graphloom.plans.outputs import output_dir, write_table
 from graphloom.runtime import Workspace
 from graphloom.sources.tables import read_table
 
@@ -98,8 +99,17 @@ def _best_match(pairs: DataFrame, keys: list[str], other: str, score: str) -> Da
     )
 
 
-def score_against_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run and declared group, the community that recovers the group best (F1)."""
+def score_against_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each run and declared group, the community that recovers the group best (F1).
+
+    Writes two tables: ``scores``, which is returned, and ``mean_scores``, each run's mean."""
+    folder = output_dir(spark, "group_scores", out_dir)
+    scores = write_table(_group_scores(spark, data_dir), folder, "scores")
+    write_table(mean_group_score(scores), folder, "mean_scores")
+    return scores
+
+
+def _group_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     members = final_memberships(spark, data_dir).select("run_id", "label", "id")
     groups = (
         read_table(spark, data_dir, "seed_groups", "group_id", "members")
@@ -191,6 +201,34 @@ def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def lasting_groups(spark: SparkSession, data_dir: str, smallest: int = 3) -> DataFrame:
+    """(labels, id, size): accounts that every saved run kept together in one of its communities.
+
+    ``labels`` names the communities, one per run in ascending order of runs.  The runs are
+    taken one after another.  Groups that have become too small are dropped before the next
+    run, so an account with many labels is not spread over all their combinations."""
+    ws = Workspace(spark, "lasting")
+    members = ws.materialize(final_memberships(spark, data_dir).select("run_id", "id", "label").distinct(), "members")
+    # One number per saved run.
+    runs = sorted(r["run_id"] for r in members.select("run_id").distinct().collect())
+    together = None
+    for run in runs:
+        label = F.col("label").cast("string")
+        turn = members.where(F.col("run_id") == run)
+        if together is None:
+            picks = turn.select(label.alias("labels"), "id")
+        else:
+            picks = together.join(turn, "id").select(F.concat_ws(",", "labels", label).alias("labels"), "id")
+        picks = ws.materialize(picks, "picks")
+        sizes = picks.groupBy("labels").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= smallest)
+        together = picks.join(sizes, "labels").select("labels", "id", "size")
+    if together is None:
+        return spark.createDataFrame([], "labels string, id bigint, size bigint")
+    found = ws.materialize(together, "groups")
+    ws.close(keep=(found,))
+    return found
+
+
 def place_new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities for accounts that joined after the last saved run, taken from their friends.
 

@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,14 +97,14 @@ def test_community_network(spark, tables):
         assert s == pytest.approx(strength[key]) and n == len(pairs[key])
 
 
-def test_score_against_groups(spark, tables):
+def test_score_against_groups(spark, tables, tmp_path):
     folder, _, members = tables
     found = communities(members)
     declared = {
         r["group_id"]: {m for m in r["members"] or [] if m is not None}
         for r in spark.read.parquet(f"{folder}/seed_groups.parquet").collect()
     }
-    scores = groups.score_against_groups(spark, folder)
+    scores = groups.score_against_groups(spark, folder, str(tmp_path / "out"))
     got = {(r["run_id"], r["group_id"]): r for r in scores.collect()}
     runs = {run for run, _ in found}
     assert set(got) == {(run, g) for run in runs for g, m in declared.items() if m}
@@ -114,7 +116,8 @@ def test_score_against_groups(spark, tables):
         ]
         best = min(options, default=(0, None))
         assert (row["label"], row["f1"]) == (best[1], pytest.approx(-best[0]))
-    assert groups.mean_group_score(scores).count() == len(runs)
+    means = {r["run_id"]: r["mean_f1"] for r in spark.read.parquet(str(tmp_path / "out" / "mean_scores")).collect()}
+    assert means == {run: pytest.approx(mean(r["f1"] for k, r in got.items() if k[0] == run)) for run in runs}
 
 
 def test_track_communities(spark, tables):
@@ -191,3 +194,18 @@ def test_suggest_friends(spark, tables):
     for a in near:
         common = Counter(b for via in near[a] for b in near[via] if b != a and b not in near[a] and labels[a] & labels[b])
         assert got.get(a, []) == sorted(common.items(), key=lambda x: (-x[1], x[0]))[:10]
+
+
+def test_lasting_groups(spark, tables):
+    folder, _, members = tables
+    held = defaultdict(lambda: defaultdict(set))
+    for run, vertex, label, _ in members:
+        held[vertex][run].add(label)
+    runs = sorted({m[0] for m in members})
+    found = defaultdict(set)
+    for vertex, by_run in held.items():
+        for pick in product(*[by_run[run] for run in runs]):
+            found[",".join(map(str, pick))].add(vertex)
+    expected = {(labels, v, len(group)) for labels, group in found.items() if len(group) >= 3 for v in group}
+    got = [tuple(r) for r in groups.lasting_groups(spark, folder).collect()]
+    assert expected and len(got) == len(expected) and set(got) == expected
