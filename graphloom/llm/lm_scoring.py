@@ -97,7 +97,8 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
 
 def estimated_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that a number of levels stands for."""
-    return np.where(levels > 0, 0.75 * np.exp2(levels) - 0.5 * (levels > 1) + -0.5 * (levels == 1), 0.0)
+    # The power of a small integer type would be a half-precision number, infinite from 2**16 on.
+    return np.where(levels > 0, 0.75 * np.exp2(levels.astype(np.float64)) - 0.5, 0.0)
 
 
 def probe_bits(grams: np.ndarray, level: int, size: int) -> list[np.ndarray]:
