@@ -4,6 +4,7 @@ import pytest
 
 from graphloom.operators import communities as com
 from graphloom.operators import labels
+from graphloom.sources.snapshots import latest_memberships
 
 M = "id bigint, label bigint, weight double"
 
@@ -145,3 +146,17 @@ def test_snapshot_checks_and_resume_refusal(spark):
     check_resumable(validate_label_snapshots(snaps, graph_vertices), 1)
     with _pytest.raises(ValueError):
         check_resumable(validate_label_snapshots(snaps, graph_vertices), 2)
+
+
+def test_saved_rows_of_a_vertex_are_brought_together_once(spark):
+    rows = [(run, 3, v, v % 5 + k, 0.5) for run in (1, 2) for v in range(40) for k in (0, 1)] * 2
+    snapshots = spark.createDataFrame(rows, "run_id bigint, round bigint, vertex_id bigint, label bigint, weight double")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        dominant = com.dominant_labels(latest_memberships(snapshots), "run_id")
+        plan = dominant._jdf.queryExecution().executedPlan().toString()
+        assert dominant.count() == 80
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # One shuffle of whole rows, and one for each run's last round.
+    assert plan.count("Exchange hashpartitioning") == 2
