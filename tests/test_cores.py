@@ -6,7 +6,7 @@ from conftest import arcs_of, clique
 from pyspark.sql import functions as F
 
 from graphloom.operators import cores
-from graphloom.operators.graph import symmetrize
+from graphloom.operators.graph import degrees, symmetrize
 
 
 def core_dict(df):
@@ -122,3 +122,21 @@ def test_core_memberships_list_each_member_of_each_core(spark):
     got = cores.core_memberships(found)
     assert got.columns == ["id", "core_id"]
     assert sorted(map(tuple, got.collect())) == [(1, 2), (2, 2), (3, 2), (3, 7), (7, 7)]
+
+
+def test_few_pairs_leave_the_arcs_where_they_are(spark):
+    arcs = arcs_of(spark, clique(1, 2, 3, 4, 5) + [(5, 6), (6, 7), (1, 7), (7, 5)])
+    pairs = spark.createDataFrame([(1, 5), (6, 7)], "a bigint, b bigint")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        shuffles = []
+        for n_pairs in (None, 2):
+            found = cores.common_neighbors(arcs, pairs, degrees(arcs), n_pairs)
+            assert sorted(map(tuple, found.collect())) == [(1, 5, 2), (1, 5, 3), (1, 5, 4), (1, 5, 7), (6, 7, 5)]
+            shuffles.append(found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert shuffles[1] < shuffles[0]
