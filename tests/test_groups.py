@@ -8,7 +8,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.operators.components import connected_components
+from graphloom.operators.components import _signature, connected_components
 from graphloom.plans import groups
 from graphloom.plans.friendship import load_clean_edge_files
 
@@ -29,6 +29,12 @@ def roots(edges, vertices=()):
     return {v: find(v) for v in list(up)}
 
 
+def test_signature_of_many_links_does_not_overflow(spark):
+    links = spark.range(1 << 25).select(F.col("id").alias("hi"), (F.col("id") - 1).alias("lo"))
+    assert _signature(links) == _signature(links.repartition(3))
+    assert _signature(links) != _signature(links.where("hi != 7"))
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1000 - i) for i in range(1, 200)]
     edges += [(5000, 5000), (6000, 6000), (6000, 6001), (7001, 7000), (7000, 7001), (None, 3), (-5, 400)]
