@@ -79,6 +79,24 @@ def test_jobs_give_the_same_without_broadcasts(spark, shuffled):
         assert (r.authority, r.hub) == pytest.approx((auth[r.id], hub[r.id]))
 
 
+@pytest.mark.parametrize("norm", ["max", "sum_sqrt", "l2"])
+def test_rounds_of_large_graphs_shuffle_only_numbers(spark, shuffled, norm, monkeypatch):
+    sent = []
+    send = hits.EdgeSums.send
+    monkeypatch.setattr(hits.EdgeSums, "send", lambda self, *args: sent.append(args[1]) or send(self, *args))
+    # Account 500 is scored but has no edge, and 7 is an end of edges but not scored.
+    start = [(v, 1.0, 0.5 + v % 3, 1.0, 1.0) for v in [*range(7), *range(8, 121), 500]]
+    scores = spark.createDataFrame(start, "id bigint, authority double, hub double, last_authority double, last_hub double")
+    edges = spark.createDataFrame(HUB + HUB[:5], "src bigint, dst bigint")
+    large = {r.id: r[1:] for r in hits.hits(edges, scores, 3, norm).scores.collect()}
+    assert sent == ["src", "dst"] * 3
+    monkeypatch.setattr(hits, "fits_broadcast", lambda *_: True)
+    small = {r.id: r[1:] for r in hits.hits(edges, scores, 3, norm).scores.collect()}
+    assert len(sent) == 6 and large.keys() == small.keys()
+    for v in small:
+        assert large[v] == pytest.approx(small[v], abs=1e-12), v
+
+
 def test_workspace_leaves_nothing_behind(spark):
     tables = len(spark.catalog.listTables())
     ws = Workspace(spark, "test")
