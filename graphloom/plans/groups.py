@@ -272,20 +272,38 @@ def place_new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alone
 
 
+# Friends of one account in one community that a task compares with all others there.
+FRIENDS_PER_PART = 500
+
+
 def suggest_friends(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
     """People an account may know: members of its communities, not yet friends, by the
     number of common friends.
 
-    Paths over a common friend start from each account's friends; a hub's paths
-    are counted by partial aggregates before the communities are compared."""
+    Paths over a common friend are only formed between members of one community.  Accounts
+    that share several are counted once, in the smallest of them.  The many friends that a
+    popular account has in one community are compared in several tasks."""
     ws = Workspace(spark, "suggestions")
     arcs = ws.materialize(load_clean_edge_files(spark, data_dir).where("src != dst"), "arcs")
     members = latest_memberships(spark, data_dir).select("id", "label").distinct()
     labels = members.groupBy("id").agg(F.collect_set("label").alias("labels"))
-    ends = arcs.join(labels.withColumnRenamed("id", "src"), "src").select("src", F.col("dst").alias("via"), "labels")
+    ends = arcs.join(labels.withColumnRenamed("id", "src"), "src").select(
+        "src", F.col("dst").alias("via"), "labels", F.explode("labels").alias("label")
+    )
+    ends = ws.materialize(ends, "ends")
+    parts = F.ceil(F.col("n") / FRIENDS_PER_PART).cast("int").alias("parts")
+    met = ends.groupBy("via", "label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("via", "label", parts)
+    ends = ends.join(met, ["via", "label"])
+    first = ends.withColumn("part", F.pmod(F.xxhash64("src"), "parts").cast("int")).drop("parts")
+    others = ends.select(
+        "via", "label", F.col("src").alias("other"), F.col("labels").alias("theirs"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+    )
+    one_shared = (F.size("labels") == 1) | (F.size("theirs") == 1)
+    smallest = F.col("label") == F.array_min(F.array_intersect("labels", "theirs"))
     paths = (
-        ends.join(ends.select(F.col("src").alias("other"), "via", F.col("labels").alias("theirs")), "via")
-        .where((F.col("src") < F.col("other")) & F.arrays_overlap("labels", "theirs"))
+        first.join(others, ["via", "label", "part"])
+        .where((F.col("src") < F.col("other")) & (one_shared | smallest))
         .groupBy("src", "other")
         .agg(F.count(F.lit(1)).alias("common_friends"))
         .join(arcs.withColumnRenamed("dst", "other"), ["src", "other"], "left_anti")

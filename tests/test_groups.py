@@ -202,6 +202,14 @@ def test_suggest_friends(spark, tables):
         assert got.get(a, []) == sorted(common.items(), key=lambda x: (-x[1], x[0]))[:10]
 
 
+def test_friends_are_only_compared_within_communities(spark, tables, monkeypatch):
+    monkeypatch.setattr(groups, "FRIENDS_PER_PART", 2)
+    test_suggest_friends(spark, tables)
+    plan = groups.suggest_friends(spark, tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.split("\n") if "Join Inner" in line and "via#" in line]
+    assert joins and all("label#" in line for line in joins), plan
+
+
 def test_lasting_groups(spark, tables):
     folder, _, members = tables
     held = defaultdict(lambda: defaultdict(set))
