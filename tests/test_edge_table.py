@@ -9,7 +9,7 @@ from conftest import arcs_of, clique
 from pyspark.sql import functions as F
 
 from graphloom import runtime
-from graphloom.operators import hits, labels
+from graphloom.operators import hits, label_rounds, labels
 from graphloom.operators.detection import detect_communities
 from graphloom.operators.edge_table import EdgeTable
 from graphloom.plans import follows
@@ -177,3 +177,27 @@ def test_group_authorities(spark, data_root, folder):
                 want[g, rank] = v, pytest.approx(outside[g, v][0], abs=1e-9), len({m for _, m, x in edges if x == v})
     found = follows.group_authorities(spark, f"{data_root}/{folder}").collect()
     assert {(r.group_id, r["rank"]): (r.id, r.authority, r.followers) for r in found} == want
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_grouped_rounds_shuffle_no_edges_and_give_the_same(spark, monkeypatch, kind):
+    monkeypatch.setattr(label_rounds, "EDGES_PER_GROUP", 40)
+    arcs = arcs_of(spark, HUB + clique(200, 201, 202) + [(300, 300)])
+    pairs = [(a.src, a.dst) for a in arcs.collect()]
+    # Vertex 7 starts without a label; 8 starts with two.
+    state = {v: {v: models.Fraction(1)} for v, _ in pairs if v != 7}
+    state[8] = {8: models.Fraction(1, 2), 9: models.Fraction(1, 2)}
+    rows = [(v, label, float(w)) for v, labels in state.items() for label, w in labels.items()]
+    seeds = spark.createDataFrame(rows, "id bigint, label bigint, weight double")
+    ws = Workspace(spark, "test")
+    rounds = label_rounds.LabelRounds(arcs, ws, seeds.withColumn("label", F.col("label").cast(kind)), 0.75, 1e-9)
+    for _ in range(4):
+        state = models.propagate(pairs, state)
+        n_rows = rounds.advance().count()
+        found = rounds.memberships()
+        assert found.schema["label"].dataType.simpleString() == kind
+        assert {(r.id, int(r.label)): r.weight for r in found.collect()} == pytest.approx(
+            {(v, label): float(w) for v, labels in state.items() for label, w in labels.items()}
+        )
+        assert n_rows == found.count()
+    ws.close()
