@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from conftest import arcs_of, clique
 
 from graphloom.operators.communities import community_quality
@@ -145,3 +146,20 @@ def test_community_leaders_brute_force(spark):
         for r in df.collect()
     }
     assert got == expected
+
+
+def test_resuming_checks_one_saved_round_on_a_graph_parsed_once(spark, small_dir, monkeypatch):
+    from graphloom.plans import friendship
+
+    class Checked(Exception):
+        pass
+
+    def check(report, run_id):
+        raise Checked(report)
+
+    monkeypatch.setattr(friendship, "check_resumable", check)
+    with pytest.raises(Checked) as caught:
+        friendship.resume_communities(spark, small_dir)
+    report = caught.value.args[0]
+    assert report.count() == 1
+    assert "friend_edge_lines" not in " ".join(report.inputFiles())
